@@ -16,20 +16,22 @@ a round moves as little data as possible:
   ``links / split`` rows, which bounds what is broadcast.
 * Contributions are summed per target with a partial (map-side) aggregate, so
   a heavily linked target costs one partial sum per task, not one row per link.
-* Each round's result is written with a reliable ``checkpoint()`` into the
-  session's checkpoint folder, which cuts the lineage and survives the loss of
-  an executor.
+* Each round's result is written as a table into the session's shared
+  checkpoint folder and read back, which cuts the lineage and survives the
+  loss of an executor.  The number of pages that send in the next round is
+  observed on that same write, so a round is a single Spark job.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crawlrank.sources import storage
+
 # Damping factor and reset probability of PageRank.
 DAMPING = 0.85
 RESET = 0.15
@@ -111,7 +113,11 @@ class LinkMatrix:
         return joined.select("father", F.explode(F.sequence(F.lit(0), last)).alias("bucket"), "x")
 
     def contributions(self, values: DataFrame) -> DataFrame:
-        """``(father, x)`` → one ``(father, child, share)`` row per link, ``share = x * weight``."""
+        """``(father, x)`` → one ``(father, child, share)`` row per link, ``share = x * weight``.
+
+        The values (one row per sending page) are shuffled to the links'
+        partitioning and hashed there; the links are streamed in place.
+        """
         spread = self._spread(values).hint("shuffle_hash")
         joined = self.links.join(spread, ["father", "bucket"])
         return joined.select("father", "child", (F.col("x") * F.col("weight")).alias("share"))
@@ -155,6 +161,32 @@ class ConvergedRun:
         )
 
 
+class _Rounds:
+    """Each round's result as a table written in the shared checkpoint folder.
+
+    Writing a round and reading it back cuts the lineage (the next round's
+    plan starts from a file scan, so planning time does not grow with the
+    number of rounds) and survives the loss of an executor.  The numbers that
+    steer the loop (how many pages send next) are observed on the write
+    itself, so a round costs a single Spark job.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.location = storage.new_location(spark, job)
+
+    def add(self, df: DataFrame, step: int, **metrics: Column) -> tuple[DataFrame, dict]:
+        path = f"{self.location}/round_{step:06d}"
+        observation = Observation(f"{self.location}-{step}")
+        observed = df.observe(observation, *[c.alias(k) for k, c in metrics.items()]) if metrics else df
+        observed.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path), (observation.get if metrics else {})
+
+    def all(self) -> DataFrame:
+        """Every round written so far, as one table."""
+        return self.spark.read.parquet(f"{self.location}/round_*")
+
+
 def pagerank_converged(
     links: DataFrame,
     *,
@@ -172,55 +204,59 @@ def pagerank_converged(
     ends when no delta is above the tolerance.
     """
     matrix = LinkMatrix(links, count_copies=count_copies, split=split)
+    rounds = _Rounds(links.sparkSession, "pagerank-converged")
+    sending = F.col("delta") > F.lit(tolerance)
+    senders_seen = F.count(F.when(sending, F.lit(1)))
     try:
-        delta = _vertices(links).select(
-            "id", F.lit(0).alias("round"), F.lit(RESET).alias("delta")
-        ).checkpoint()
-        history = [delta]
+        start = _vertices(links).select("id", F.lit(0).alias("round"), F.lit(RESET).alias("delta"))
+        delta, seen = rounds.add(start, 0, senders=senders_seen)
+        n_senders = seen["senders"]
         step = 0
-        while True:
-            senders = delta.where(F.col("delta") > F.lit(tolerance)).select(
-                F.col("id").alias("father"), F.col("delta").alias("x")
-            )
-            if senders.isEmpty():
-                break
+        while n_senders > 0:
             step += 1
             if step > max_rounds:
                 raise NotConvergedError(f"deltas above {tolerance} remain after {max_rounds} rounds")
+            senders = delta.where(sending).select(F.col("id").alias("father"), F.col("delta").alias("x"))
             received = matrix.propagate(senders)
-            delta = received.select(
-                F.col("child").alias("id"),
-                F.lit(step).alias("round"),
-                (F.lit(DAMPING) * F.col("total")).alias("delta"),
-            ).checkpoint()
-            history.append(delta)
+            delta, seen = rounds.add(
+                received.select(
+                    F.col("child").alias("id"),
+                    F.lit(step).alias("round"),
+                    (F.lit(DAMPING) * F.col("total")).alias("delta"),
+                ),
+                step,
+                senders=senders_seen,
+            )
+            n_senders = seen["senders"]
     finally:
         matrix.release()
-    deltas = reduce(DataFrame.unionByName, history)
-    return ConvergedRun(deltas=deltas, rounds=step, tolerance=tolerance)
+    return ConvergedRun(deltas=rounds.all(), rounds=step, tolerance=tolerance)
 
 
 @dataclass
 class FixedRun:
-    """The rank vector of every round of a fixed-iteration run, round 0 included."""
+    """The rank vector of every round of a fixed-iteration run: ``(id, round, pagerank)``."""
 
-    history: list[DataFrame]
+    ranks_by_round: DataFrame
+    iterations: int
 
     def ranks(self) -> DataFrame:
         """``(id, pagerank)`` after the last round."""
-        return self.history[-1].select("id", "pagerank")
+        last = self.ranks_by_round.where(F.col("round") == F.lit(self.iterations))
+        return last.select("id", "pagerank")
 
     def trace(self) -> DataFrame:
-        """Per round: pages holding a rank and their total (0 when none)."""
-        rows = [
-            r.agg(
-                F.lit(t).alias("round"),
-                F.count(F.lit(1)).alias("ranked"),
-                F.coalesce(F.sum("pagerank"), F.lit(0.0)).alias("rank_sum"),
-            )
-            for t, r in enumerate(self.history)
-        ]
-        return reduce(DataFrame.unionByName, rows)
+        """Per round, 0 to the last: pages holding a rank and their total (0 when none)."""
+        spark = self.ranks_by_round.sparkSession
+        per = self.ranks_by_round.groupBy("round").agg(
+            F.count(F.lit(1)).alias("ranked"), F.sum("pagerank").alias("rank_sum"))
+        every = spark.range(0, self.iterations + 1).select(F.col("id").cast("int").alias("round"))
+        joined = every.join(per, "round", "left")
+        return joined.select(
+            "round",
+            F.coalesce("ranked", F.lit(0).cast("long")).alias("ranked"),
+            F.coalesce("rank_sum", F.lit(0.0)).alias("rank_sum"),
+        )
 
 
 def pagerank_fixed(links: DataFrame, *, iterations: int = ITERATIONS, split: int = HUB_SPLIT) -> FixedRun:
@@ -233,19 +269,28 @@ def pagerank_fixed(links: DataFrame, *, iterations: int = ITERATIONS, split: int
     ``iterations`` links ends at it; the result may be empty.
     """
     matrix = LinkMatrix(links, count_copies=False, split=split)
+    rounds = _Rounds(links.sparkSession, "pagerank-fixed")
+    ranked = F.count(F.lit(1))
     try:
-        ranks = matrix.sources().select("id", F.lit(1.0).alias("pagerank")).checkpoint()
-        history = [ranks]
-        for _ in range(iterations):
-            received = matrix.propagate(ranks.select(F.col("id").alias("father"), F.col("pagerank").alias("x")))
-            ranks = received.select(
-                F.col("child").alias("id"),
-                (F.lit(RESET) + F.lit(DAMPING) * F.col("total")).alias("pagerank"),
-            ).checkpoint()
-            history.append(ranks)
+        start = matrix.sources().select("id", F.lit(0).alias("round"), F.lit(1.0).alias("pagerank"))
+        ranks, seen = rounds.add(start, 0, ranked=ranked)
+        n = seen["ranked"]
+        for step in range(1, iterations + 1):
+            values = ranks.select(F.col("id").alias("father"), F.col("pagerank").alias("x"))
+            received = matrix.propagate(values)
+            ranks, seen = rounds.add(
+                received.select(
+                    F.col("child").alias("id"),
+                    F.lit(step).alias("round"),
+                    (F.lit(RESET) + F.lit(DAMPING) * F.col("total")).alias("pagerank"),
+                ),
+                step,
+                ranked=ranked,
+            )
+            n = seen["ranked"]
     finally:
         matrix.release()
-    return FixedRun(history=history)
+    return FixedRun(ranks_by_round=rounds.all(), iterations=iterations)
 
 
 def rank_contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:

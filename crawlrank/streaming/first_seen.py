@@ -1,0 +1,35 @@
+"""Per-url state function of the new-pages stream.
+
+Kept in its own small module, which is shipped to Python workers by value,
+so executors need not have the package installed.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def first_crawl(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the earliest record of a url the first time the url is seen; afterwards nothing."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    best_seq = None
+    best_ts = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        i = pdf["seq"].idxmin()
+        if best_seq is None or pdf.at[i, "seq"] < best_seq:
+            best_seq = pdf.at[i, "seq"]
+            best_ts = pdf.at[i, "crawl_ts"]
+    if best_seq is None:
+        return
+    state.update((True,))
+    yield pd.DataFrame({"url": [key[0]], "first_seq": [int(best_seq)], "first_crawl": [best_ts]})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

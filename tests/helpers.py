@@ -50,3 +50,42 @@ def summary(document: str) -> str:
         i += 1
     flat = "".join(out).replace("\r", "").replace("\n", "").replace("\t", " ")
     return flat + "..."
+
+
+def converged_ranks(edges, tol=0.0001):
+    """Delta PageRank by the recurrence, parallel edges counted: {id: (rank, last round)}."""
+    from collections import Counter, defaultdict
+
+    copies = Counter(edges)
+    out = Counter(f for f, _ in edges)
+    delta = {v: 0.15 for e in edges for v in e}
+    rank = dict(delta)
+    last = {v: 0 for v in delta}
+    t = 0
+    while any(d > tol for d in delta.values()):
+        t += 1
+        received = defaultdict(float)
+        for (f, c), k in copies.items():
+            if delta.get(f, 0.0) > tol:
+                received[c] += delta[f] * k / out[f]
+        delta = {v: 0.85 * s for v, s in received.items()}
+        for v, d in delta.items():
+            rank[v] += d
+            last[v] = t
+    return {v: (rank[v], last[v]) for v in rank}
+
+
+def fixed_ranks(edges, iterations=10):
+    """Fixed-round PageRank over distinct edges, ranks rebuilt from contributions each round."""
+    from collections import Counter, defaultdict
+
+    pairs = set(edges)
+    out = Counter(f for f, _ in pairs)
+    ranks = {f: 1.0 for f in out}
+    for _ in range(iterations):
+        received = defaultdict(float)
+        for f, c in pairs:
+            if f in ranks:
+                received[c] += ranks[f] / out[f]
+        ranks = {v: 0.15 + 0.85 * s for v, s in received.items()}
+    return ranks
