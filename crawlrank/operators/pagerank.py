@@ -87,6 +87,10 @@ class LinkMatrix:
         n_hubs = hubs.count()
         self.hubs = hubs if n_hubs else None
         self.broadcast_hubs = n_hubs <= MAX_BROADCAST_HUBS
+        # Without hubs every page has one bucket and the links are keyed by page
+        # alone; a constant bucket would let the optimizer drop it from the
+        # join keys, and the links' partitioning would no longer match.
+        self.keys = ["father", "bucket"] if self.hubs is not None else ["father"]
         n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         bucket = F.when(
             F.col("buckets") > 1, F.pmod(F.xxhash64("child"), F.col("buckets"))
@@ -97,7 +101,9 @@ class LinkMatrix:
             "child",
             (F.col("copies") / F.col("out_links")).alias("weight"),
         )
-        self.links = weighted.repartition(n, "father", "bucket").persist(StorageLevel.MEMORY_AND_DISK)
+        if self.hubs is None:
+            weighted = weighted.drop("bucket")
+        self.links = weighted.repartition(n, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     def sources(self) -> DataFrame:
         """Every page with at least one out-link, as ``id``."""
@@ -106,7 +112,7 @@ class LinkMatrix:
     def _spread(self, values: DataFrame) -> DataFrame:
         """``(father, x)`` → ``(father, bucket, x)``, one row per bucket of the page."""
         if self.hubs is None:
-            return values.withColumn("bucket", F.lit(0))
+            return values
         hubs = F.broadcast(self.hubs) if self.broadcast_hubs else self.hubs
         joined = values.join(hubs, "father", "left")
         last = F.coalesce(F.col("buckets"), F.lit(1)) - F.lit(1)
@@ -119,7 +125,7 @@ class LinkMatrix:
         partitioning and hashed there; the links are streamed in place.
         """
         spread = self._spread(values).hint("shuffle_hash")
-        joined = self.links.join(spread, ["father", "bucket"])
+        joined = self.links.join(spread, self.keys)
         return joined.select("father", "child", (F.col("x") * F.col("weight")).alias("share"))
 
     def propagate(self, values: DataFrame) -> DataFrame:

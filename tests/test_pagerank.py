@@ -107,13 +107,18 @@ def test_normalized_sums_to_vertex_count(spark):
     assert scaled.agg(F.sum("pagerank")).first()[0] == pytest.approx(ranks.count())
 
 
-def test_round_plan_does_not_shuffle_links(spark):
-    matrix = pr.LinkMatrix(_edges(spark), count_copies=True)
+@pytest.mark.parametrize("split", [pr.HUB_SPLIT, 2])
+def test_round_plan_does_not_shuffle_links(spark, sf001, split):
+    """A round shuffles the senders only: the cached links feed the join directly."""
+    links = spark.read.parquet(os.path.join(sf001, "relationships.parquet"))
+    matrix = pr.LinkMatrix(links, count_copies=True, split=split)
     try:
-        senders = spark.createDataFrame([("A", 1.0)], "father string, x double")
-        plan = matrix.propagate(senders)._jdf.queryExecution().executedPlan().toString()
-        assert "InMemoryTableScan" in plan
-        assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+        senders = links.select(F.col("father"), F.lit(1.0).alias("x")).distinct()
+        received = matrix.propagate(senders)
+        received.collect()
+        plan = received._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        between = plan[plan.index("ShuffledHashJoin"):plan.index("TableCacheQueryStage")]
+        assert "Exchange" not in between and "ShuffleQueryStage" not in between, plan
     finally:
         matrix.release()
 
