@@ -44,48 +44,52 @@ def parse_payload(text: Column) -> tuple[Column, Column]:
     return in_array, in_object
 
 
-def _kind(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+MESSAGE_PATH = "$.v"
 
 
-def field_fault(msg: Column) -> Column:
-    """Name of the first field that is missing, null or of the wrong type, else null."""
-    urls_kind = _kind(msg, "$.urls")
-    urls_items = F.try_variant_get(msg, "$.urls", "array<variant>")
-    urls_ok = urls_kind.startswith("ARRAY") & F.forall(
-        urls_items, lambda e: F.schema_of_variant(e) == F.lit("STRING")
+def field_kinds(in_object: Column) -> list[Column]:
+    """Columns ``kind_<field>`` (the JSON type name of each field) and ``urls_ok``.
+
+    The fields are read by path from the object-wrapped parse, so the message
+    itself is never copied out of it.
+    """
+    kinds = [
+        F.schema_of_variant(F.variant_get(in_object, f"{MESSAGE_PATH}.{name}", "variant")).alias(f"kind_{name}")
+        for name in FIELDS
+    ]
+    urls = F.variant_get(in_object, f"{MESSAGE_PATH}.urls", "variant")
+    items = F.try_variant_get(in_object, f"{MESSAGE_PATH}.urls", "array<variant>")
+    urls_ok = F.schema_of_variant(urls).startswith("ARRAY") & F.forall(
+        items, lambda e: F.schema_of_variant(e) == F.lit("STRING")
     )
-    fault = F.when(~F.coalesce(urls_ok, F.lit(False)), F.lit("urls"))
-    for name in reversed(FIELDS):
-        fault = F.when(F.coalesce(_kind(msg, f"$.{name}") != F.lit("STRING"), F.lit(True)), F.lit(name)).otherwise(
-            fault
-        )
-    return fault
+    return [*kinds, F.coalesce(urls_ok, F.lit(False)).alias("urls_ok")]
 
 
-def verdict(value: Column, text: Column, in_array: Column, in_object: Column) -> tuple[Column, Column, Column]:
-    """Classify one record.  Returns ``(message, reason, field)``.
+def verdict(value: Column, text: Column, in_array: Column, in_object: Column) -> tuple[Column, Column]:
+    """``(reason, field)`` of one record from its parses and the ``field_kinds`` columns.
 
-    ``message`` is the parsed JSON value (a variant), ``reason`` is null for a
-    valid message or one of null_value, unreadable, not_object, bad_field, and
-    ``field`` names the faulty field for bad_field.
+    ``reason`` is null for a valid message, else null_value, unreadable,
+    not_object or bad_field; ``field`` names the first faulty field of a
+    bad_field record.
     """
-    msg = F.variant_get(in_object, "$.v", "variant")
+    fault = F.when(~F.col("urls_ok"), F.lit("urls"))
+    for name in reversed(FIELDS):
+        is_string = F.coalesce(F.col(f"kind_{name}") == F.lit("STRING"), F.lit(False))
+        fault = F.when(~is_string, F.lit(name)).otherwise(fault)
     single = in_array.isNotNull() & in_object.isNotNull()
     is_object = F.regexp_like(text, F.lit(r"^[ \t\n\r]*\{"))
-    fault = field_fault(msg)
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~single, F.lit(UNREADABLE))
         .when(~is_object, F.lit(NOT_OBJECT))
         .when(fault.isNotNull(), F.lit(BAD_FIELD))
     )
-    field = F.when(reason == F.lit(BAD_FIELD), fault)
-    return msg, reason, field
+    field = F.when(value.isNotNull() & single & is_object, fault)
+    return reason, field
 
 
-def message_fields(msg: Column) -> list[Column]:
+def message_fields(in_object: Column) -> list[Column]:
     """The five typed fields of a parsed message, JSON escapes resolved."""
-    cols = [F.variant_get(msg, f"$.{name}", "string").alias(name) for name in FIELDS]
-    cols.append(F.variant_get(msg, "$.urls", "array<string>").alias("urls"))
+    cols = [F.variant_get(in_object, f"{MESSAGE_PATH}.{name}", "string").alias(name) for name in FIELDS]
+    cols.append(F.variant_get(in_object, f"{MESSAGE_PATH}.urls", "array<string>").alias("urls"))
     return cols

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlrank.functions.ids import child_ids, page_id
-from crawlrank.functions.messages import message_fields, parse_payload, payload_text, verdict
+from crawlrank.functions.messages import field_kinds, message_fields, parse_payload, payload_text, verdict
 from crawlrank.functions.text import summary
 from crawlrank.schemas import DOCUMENT_COLUMNS
 
@@ -18,33 +18,53 @@ def classify_records(records: DataFrame, keep: list[str] | None = None) -> DataF
 
     Output columns: the ``keep`` columns of the record (default all but
     ``value``), ``reason`` and ``field`` (both null for a valid message) and the
-    five message fields (null unless valid).  The payload is parsed in its own
-    projection so that the two JSON parses run once per record.
+    five message fields (null unless valid).
+
+    The work is layered in separate projections (text, the two parses, the
+    field types, the verdict, the fields) so that each expensive expression is
+    evaluated once per record: Spark does not merge projections when merging
+    would repeat a costly expression.
     """
     if keep is None:
         keep = [c for c in records.columns if c != "value"]
-    text = payload_text(F.col("value"))
-    parsed = records.select(*keep, "value", text.alias("_text"))
+    text = records.select(*keep, "value", payload_text(F.col("value")).alias("_text"))
     in_array, in_object = parse_payload(F.col("_text"))
-    parsed = parsed.select(*keep, "value", "_text", in_array.alias("_in_array"), in_object.alias("_in_object"))
-    msg, reason, field = verdict(F.col("value"), F.col("_text"), F.col("_in_array"), F.col("_in_object"))
-    judged = parsed.select(*keep, reason.alias("reason"), field.alias("field"), msg.alias("_msg"))
+    parsed = text.select(*keep, "value", "_text", in_array.alias("_in_array"), in_object.alias("_in_object"))
+    typed = parsed.select("*", *field_kinds(F.col("_in_object")))
+    reason, field = verdict(F.col("value"), F.col("_text"), F.col("_in_array"), F.col("_in_object"))
+    judged = typed.select(*keep, reason.alias("reason"), field.alias("field"), "_in_object")
     valid = F.col("reason").isNull()
-    fields = [F.when(valid, c).alias(name) for c, name in zip(message_fields(F.col("_msg")), MESSAGE_COLUMNS)]
+    fields = [F.when(valid, c).alias(name) for c, name in zip(message_fields(F.col("_in_object")), MESSAGE_COLUMNS)]
     return judged.select(*keep, "reason", "field", *fields)
 
 
+def only_valid(judged: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``classify_records`` output that are valid messages, with ``columns``.
+
+    Rows are dropped by a generator that emits zero or one row, not by a
+    filter: the optimizer pushes filters below projections and would evaluate
+    the JSON parse a second time inside the filter.
+    """
+    row = F.struct(*columns)
+    return judged.select(F.inline(F.when(F.col("reason").isNull(), F.array(row)).otherwise(F.array())))
+
+
+def only_invalid(judged: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``classify_records`` output that are not valid messages, with ``columns``."""
+    row = F.struct(*columns)
+    return judged.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(row)).otherwise(F.array())))
+
+
 def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid records only, as ``keep`` columns (default ``seq``) plus the five message fields."""
     keep = keep or ["seq"]
-    judged = classify_records(records, keep=keep)
-    return judged.where(F.col("reason").isNull()).select(*keep, *MESSAGE_COLUMNS)
+    return only_valid(classify_records(records, keep=keep), [*keep, *MESSAGE_COLUMNS])
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Every record that is not a valid message: ``seq``, raw ``value``, ``reason``, ``field``."""
     judged = classify_records(records, keep=["seq", "value"])
-    return judged.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "field")
+    return only_invalid(judged, ["seq", "value", "reason", "field"])
 
 
 def document_ids(messages: DataFrame) -> DataFrame:

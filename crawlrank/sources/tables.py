@@ -27,8 +27,23 @@ def read_table(spark: SparkSession, catalog: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the cluster has cores.
+
+    Parsing crawl payloads is CPU-heavy.  A table stored as a few large
+    row groups would otherwise be parsed by a few tasks while the other cores
+    wait.  A large table already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def crawl_records(spark: SparkSession, catalog: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, catalog, CRAWL_RECORDS, columns)
+    """The raw crawl records; spread over the cores when the payload is read."""
+    df = read_table(spark, catalog, CRAWL_RECORDS, columns)
+    return spread(df) if "value" in df.columns else df
 
 
 def document_store(spark: SparkSession, catalog: str, columns: list[str] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crawlrank.functions.ids import page_id
-from crawlrank.operators.messages import classify_records
+from crawlrank.operators.messages import classify_records, decode_messages
 from crawlrank.streaming.first_seen import first_crawl
 
 HOUR = "1 hour"
@@ -79,7 +79,7 @@ def link_activity_updates(records: DataFrame, watermark: str | None = None) -> D
     targets of a url in an hour are then the non-null keys, so no key's state
     grows with the number of times a url was crawled.
     """
-    judged = classify_records(records, keep=["seq", "crawl_ts"]).where(F.col("reason").isNull())
+    judged = decode_messages(records, keep=["seq", "crawl_ts"])
     if watermark:
         judged = judged.withWatermark("crawl_ts", watermark)
     head = F.array(F.struct(F.lit(None).cast("string").alias("target"), F.lit(1).alias("m"),
@@ -108,7 +108,7 @@ def run_monitor(updates: DataFrame, location: str, checkpoint: str, *, available
 
 def new_pages(records: DataFrame) -> DataFrame:
     """Streaming feed of the first valid crawl of each url, emitted once per url."""
-    valid = classify_records(records, keep=["seq", "crawl_ts"]).where(F.col("reason").isNull())
+    valid = decode_messages(records, keep=["seq", "crawl_ts"])
     firsts = valid.select("url", "seq", "crawl_ts").groupBy("url").applyInPandasWithState(
         first_crawl,
         outputStructType="url string, first_seq bigint, first_crawl timestamp_ntz",
