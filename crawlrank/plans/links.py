@@ -103,3 +103,88 @@ def export_edge_list(spark: SparkSession, catalog: str) -> DataFrame:
     location = storage.new_location(spark, "edge_list")
     el.write_edge_list(_links(spark, catalog), location)
     return spark.read.text(location)
+
+
+# Reference SQL (DuckDB, over the catalog tables registered as views under
+# their names) stating what each job above returns.
+
+AUDIT_RELATIONSHIPS_SQL = """
+SELECT count(*) AS total, count(DISTINCT (father, child)) AS "distinct" FROM relationships
+"""
+
+DISTINCT_EDGES_SQL = """
+SELECT father, child, count(*) AS copies FROM relationships GROUP BY father, child
+"""
+
+EDGE_STATS_BY_FATHER_SQL = """
+SELECT father, count(*) AS links, count(DISTINCT child) AS distinct_children,
+       count(*) FILTER (WHERE child = father) AS self_links,
+       count(*) - count(DISTINCT child) AS redundant
+FROM relationships GROUP BY father
+"""
+
+ADJACENCY_SQL = """
+SELECT father, list_sort(list(child)) AS children, count(*) AS out_degree
+FROM (SELECT DISTINCT father, child FROM relationships) GROUP BY father
+"""
+
+GRAPH_VERTICES_SQL = """
+WITH d AS (SELECT father, child, count(*) AS copies FROM relationships GROUP BY father, child),
+o AS (SELECT father AS id, sum(copies) AS out_links, count(*) AS distinct_out FROM d GROUP BY father),
+i AS (SELECT child AS id, sum(copies) AS in_links, count(*) AS distinct_in FROM d GROUP BY child)
+SELECT coalesce(o.id, i.id) AS id, coalesce(out_links, 0)::BIGINT AS out_links, coalesce(in_links, 0)::BIGINT AS in_links,
+       coalesce(distinct_out, 0) AS distinct_out, coalesce(distinct_in, 0) AS distinct_in
+FROM o FULL OUTER JOIN i ON o.id = i.id
+"""
+
+TOP_LINKED_PAGES_SQL = """
+WITH r AS (SELECT child AS id, count(DISTINCT father) AS referrers FROM relationships
+           WHERE father <> child GROUP BY child),
+top AS (SELECT id, referrers, row_number() OVER (ORDER BY referrers DESC, id) AS position FROM r)
+SELECT position::INTEGER AS position, top.id, referrers, d.url
+FROM top LEFT JOIN document_store d ON d.id = top.id WHERE position <= 100
+"""
+
+DEGREE_HISTOGRAM_SQL = """
+WITH p AS (SELECT DISTINCT father, child FROM relationships),
+deg AS (SELECT 'out' AS direction, count(*) AS degree FROM p GROUP BY father
+        UNION ALL SELECT 'in', count(*) FROM p GROUP BY child)
+SELECT direction, degree, count(*) AS pages FROM deg GROUP BY direction, degree
+"""
+
+STALE_RELATIONSHIPS_SQL = """
+WITH cur AS (SELECT DISTINCT id AS father, unnest(children) AS child FROM document_store)
+SELECT r.father, r.child, count(*) AS copies FROM relationships r
+WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.father = r.father AND cur.child = r.child)
+GROUP BY r.father, r.child
+"""
+
+MISSING_RELATIONSHIPS_SQL = """
+WITH cur AS (SELECT id AS father, unnest(children) AS child FROM document_store)
+SELECT father, child, count(*) AS occurrences FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM relationships r WHERE r.father = cur.father AND r.child = cur.child)
+GROUP BY father, child
+"""
+
+MUTUAL_LINKS_SQL = """
+WITH d AS (SELECT father, child, count(*) AS n FROM relationships WHERE father <> child GROUP BY father, child)
+SELECT a.father AS page_a, a.child AS page_b, a.n AS a_to_b, b.n AS b_to_a
+FROM d a JOIN d b ON a.father = b.child AND a.child = b.father WHERE a.father < a.child
+"""
+
+SCAN_EDGE_LIST_SQL = """
+WITH t AS (SELECT list_filter(regexp_split_to_array(value, '[ \\t\\n\\x0B\\f\\r]+'), lambda x: x <> '') AS tokens
+           FROM edge_list)
+SELECT tokens[1] AS father, tokens[2] AS child FROM t WHERE len(tokens) >= 2
+"""
+
+EDGE_LIST_REJECTS_SQL = """
+WITH t AS (SELECT value, list_filter(regexp_split_to_array(value, '[ \\t\\n\\x0B\\f\\r]+'), lambda x: x <> '') AS tokens
+           FROM edge_list)
+SELECT value, len(tokens)::INTEGER AS tokens FROM t WHERE len(tokens) < 2
+"""
+
+EXPORT_EDGE_LIST_SQL = """
+SELECT father || ' ' || child AS value FROM relationships
+WHERE regexp_full_match(father, '[^ \\t\\n\\x0B\\f\\r]+') AND regexp_full_match(child, '[^ \\t\\n\\x0B\\f\\r]+')
+"""

@@ -290,3 +290,131 @@ def ranks_for_sources(spark: SparkSession, catalog: str) -> DataFrame:
     ranks = rank_ops.current_ranks(T.rank_runs(spark, catalog))
     return rank_ops.ranks_for_sources(ranks, T.relationships(spark, catalog))
 
+
+
+# Reference SQL (DuckDB, over the catalog tables registered as views under
+# their names) stating what each job above returns.  The two PageRank
+# recurrences are recursive CTEs over an edge CTE ``e(father, child)``.
+
+
+def _converged_sql(edges: str, tolerance: float = pr.TOLERANCE) -> str:
+    """CTEs ``e`` (the edges), ``w`` (weighted rows) and ``d(step, id, delta)``: every delta of a converged run."""
+    return f"""e AS ({edges}),
+w AS (SELECT father, child, 1.0::DOUBLE / count(*) OVER (PARTITION BY father) AS weight FROM e),
+d(step, id, delta) AS (
+  SELECT 0, id, {pr.RESET}::DOUBLE FROM (SELECT father AS id FROM e UNION SELECT child FROM e)
+  UNION ALL
+  SELECT step + 1, child, {pr.DAMPING}::DOUBLE * sum(delta * weight)
+  FROM d JOIN w ON id = father WHERE delta > {tolerance} GROUP BY step, child)"""
+
+
+def _fixed_sql(edges: str, iterations: int = pr.ITERATIONS) -> str:
+    """CTEs ``e`` (distinct edges), ``w`` and ``r(step, id, pagerank)``: every round of a fixed run."""
+    return f"""e AS (SELECT DISTINCT father, child FROM ({edges})),
+w AS (SELECT father, child, count(*) OVER (PARTITION BY father) AS deg FROM e),
+r(step, id, pagerank) AS (
+  SELECT DISTINCT 0, father, 1.0::DOUBLE FROM e
+  UNION ALL
+  SELECT step + 1, child, {pr.RESET}::DOUBLE + {pr.DAMPING}::DOUBLE * sum(pagerank / deg)
+  FROM r JOIN w ON id = father WHERE step < {iterations} GROUP BY step, child)"""
+
+
+STORE_EDGES_SQL = "SELECT id AS father, unnest(children) AS child FROM document_store WHERE len(children) > 0"
+RELATIONSHIP_EDGES_SQL = "SELECT DISTINCT father, child FROM relationships"
+EDGE_LIST_EDGES_SQL = """SELECT tokens[1] AS father, tokens[2] AS child FROM (
+  SELECT list_filter(regexp_split_to_array(value, '[ \\t\\n\\x0B\\f\\r]+'), lambda x: x <> '') AS tokens FROM edge_list)
+  WHERE len(tokens) >= 2"""
+CURRENT_RANKS_SQL = """SELECT id, arg_max(pagerank, run_id) AS pagerank FROM rank_runs
+  WHERE pagerank > 0 GROUP BY id"""
+
+RANK_DOCUMENTS_SQL = f"""WITH RECURSIVE {_converged_sql(STORE_EDGES_SQL)}
+SELECT id, sum(delta) AS pagerank FROM d WHERE id IN (SELECT id FROM document_store) GROUP BY id"""
+
+RANK_RELATIONSHIPS_SQL = f"""WITH RECURSIVE {_converged_sql(RELATIONSHIP_EDGES_SQL)}
+SELECT id, sum(delta) AS pagerank FROM d WHERE id IN (SELECT father FROM relationships) GROUP BY id"""
+
+RANK_EDGE_LIST_SQL = f"""WITH RECURSIVE {_fixed_sql(EDGE_LIST_EDGES_SQL)}
+SELECT id, pagerank FROM r WHERE step = {pr.ITERATIONS}"""
+
+PAGERANK_CONVERGED_SQL = f"""WITH RECURSIVE {_converged_sql("SELECT father, child FROM relationships")}
+SELECT id, sum(delta) AS pagerank, max(step)::INTEGER AS rounds FROM d GROUP BY id"""
+
+PAGERANK_FIXED_SQL = f"""WITH RECURSIVE {_fixed_sql("SELECT father, child FROM relationships")}
+SELECT id, pagerank FROM r WHERE step = {pr.ITERATIONS}"""
+
+PAGERANK_NORMALIZED_SQL = f"""WITH RECURSIVE {_converged_sql("SELECT father, child FROM relationships")},
+ranks AS (SELECT id, sum(delta) AS pagerank FROM d GROUP BY id)
+SELECT id, pagerank * (SELECT count(*) FROM ranks) / (SELECT sum(pagerank) FROM ranks) AS pagerank FROM ranks"""
+
+CONVERGED_RANK_TRACE_SQL = f"""WITH RECURSIVE {_converged_sql("SELECT father, child FROM relationships")}
+SELECT step::INTEGER AS round, count(*) AS receivers, count(*) FILTER (WHERE delta > {pr.TOLERANCE}) AS senders,
+       sum(delta) AS delta_sum FROM d GROUP BY step"""
+
+FIXED_RANK_TRACE_SQL = f"""WITH RECURSIVE {_fixed_sql("SELECT father, child FROM relationships")},
+t AS (SELECT step, count(*) AS ranked, sum(pagerank) AS rank_sum FROM r GROUP BY step)
+SELECT s.round::INTEGER AS round, coalesce(t.ranked, 0) AS ranked, coalesce(t.rank_sum, 0.0) AS rank_sum
+FROM (SELECT range AS round FROM range(0, {pr.ITERATIONS + 1})) s LEFT JOIN t ON t.step = s.round"""
+
+PAGE_RANKS_SQL = f"""WITH RECURSIVE {_converged_sql(STORE_EDGES_SQL)},
+ranks AS (SELECT id, sum(delta) AS pagerank FROM d GROUP BY id)
+SELECT s.id, s.url, s.title, coalesce(ranks.pagerank, s.pagerank) AS pagerank
+FROM document_store s LEFT JOIN ranks ON ranks.id = s.id WHERE s.url IS NOT NULL"""
+
+TOP_RANKED_PAGES_SQL = f"""WITH RECURSIVE {_converged_sql(STORE_EDGES_SQL)},
+ranks AS (SELECT id, sum(delta) AS pagerank FROM d GROUP BY id),
+top AS (SELECT s.id, s.url, s.title, ranks.pagerank,
+               row_number() OVER (ORDER BY round(ranks.pagerank, 10) DESC, s.id) AS position
+        FROM document_store s JOIN ranks ON ranks.id = s.id WHERE s.url IS NOT NULL)
+SELECT position::INTEGER AS position, id, url, title, pagerank FROM top WHERE position <= 100"""
+
+RANK_CHANGES_SQL = f"""WITH RECURSIVE {_converged_sql(STORE_EDGES_SQL)},
+ranks AS (SELECT id, sum(delta) AS pagerank FROM d WHERE id IN (SELECT id FROM document_store) GROUP BY id)
+SELECT ranks.id, s.pagerank AS old_rank, ranks.pagerank AS new_rank, ranks.pagerank - s.pagerank AS change
+FROM ranks JOIN document_store s ON s.id = ranks.id"""
+
+LATEST_RANKS_SQL = """
+WITH p AS (SELECT DISTINCT run_id, job, id, pagerank FROM rank_runs WHERE pagerank > 0)
+SELECT id, arg_max(pagerank, run_id) AS pagerank, max(run_id) AS run_id, arg_max(job, run_id) AS job,
+       count(DISTINCT run_id) AS runs
+FROM p GROUP BY id
+"""
+
+POSITIVE_RANKS_SQL = "SELECT DISTINCT run_id, id, pagerank FROM rank_runs WHERE pagerank > 0"
+
+RANKS_FOR_DOCUMENTS_SQL = f"""WITH cur AS ({CURRENT_RANKS_SQL})
+SELECT id, pagerank FROM cur WHERE id IN (SELECT id FROM document_store)"""
+
+RANKS_FOR_SOURCES_SQL = f"""WITH cur AS ({CURRENT_RANKS_SQL})
+SELECT id, pagerank FROM cur WHERE id IN (SELECT father FROM relationships)"""
+
+RANK_CONTRIBUTIONS_SQL = f"""WITH cur AS ({CURRENT_RANKS_SQL}),
+l AS (SELECT DISTINCT father, child FROM relationships),
+o AS (SELECT father, count(*) AS out_degree FROM l GROUP BY father)
+SELECT l.father, l.child, cur.pagerank / o.out_degree AS contribution
+FROM l JOIN o ON o.father = l.father JOIN cur ON cur.id = l.father"""
+
+RANK_STEP_SQL = f"""WITH c AS ({RANK_CONTRIBUTIONS_SQL})
+SELECT child AS id, {pr.RESET} + {pr.DAMPING} * sum(contribution) AS pagerank FROM c GROUP BY child"""
+
+COMPARE_RANKINGS_SQL = f"""WITH RECURSIVE {_converged_sql(STORE_EDGES_SQL)},
+docs AS (SELECT id, sum(delta) AS pagerank FROM d WHERE id IN (SELECT id FROM document_store) GROUP BY id),
+re AS ({RELATIONSHIP_EDGES_SQL}),
+rw AS (SELECT father, child, 1.0::DOUBLE / count(*) OVER (PARTITION BY father) AS weight FROM re),
+rd(step, id, delta) AS (
+  SELECT 0, id, {pr.RESET}::DOUBLE FROM (SELECT father AS id FROM re UNION SELECT child FROM re)
+  UNION ALL
+  SELECT step + 1, child, {pr.DAMPING}::DOUBLE * sum(delta * weight)
+  FROM rd JOIN rw ON id = father WHERE delta > {pr.TOLERANCE} GROUP BY step, child),
+rels AS (SELECT id, sum(delta) AS pagerank FROM rd WHERE id IN (SELECT father FROM relationships) GROUP BY id),
+le AS (SELECT DISTINCT father, child FROM ({EDGE_LIST_EDGES_SQL})),
+lw AS (SELECT father, child, count(*) OVER (PARTITION BY father) AS deg FROM le),
+lr(step, id, pagerank) AS (
+  SELECT DISTINCT 0, father, 1.0::DOUBLE FROM le
+  UNION ALL
+  SELECT step + 1, child, {pr.RESET}::DOUBLE + {pr.DAMPING}::DOUBLE * sum(pagerank / deg)
+  FROM lr JOIN lw ON id = father WHERE step < {pr.ITERATIONS} GROUP BY step, child),
+edges AS (SELECT id, pagerank FROM lr WHERE step = {pr.ITERATIONS}),
+ids AS (SELECT id FROM docs UNION SELECT id FROM rels UNION SELECT id FROM edges)
+SELECT ids.id, docs.pagerank AS documents_rank, rels.pagerank AS relationships_rank, edges.pagerank AS edge_list_rank,
+       ids.id IN (SELECT id FROM document_store) AS stored
+FROM ids LEFT JOIN docs ON docs.id = ids.id LEFT JOIN rels ON rels.id = ids.id LEFT JOIN edges ON edges.id = ids.id"""

@@ -84,3 +84,56 @@ def rebuild_relationships(spark: SparkSession, catalog: str) -> DataFrame:
     location = storage.new_location(spark, "relationships")
     table = LinkTable(base=None).rebuild(spark, links, location)
     return table.read(spark)
+
+
+# Reference SQL (DuckDB, over the catalog tables registered as views under
+# their names) stating what each job above returns.
+
+SCAN_DOCUMENTS_SQL = "SELECT id, children, pagerank FROM document_store"
+
+DOCUMENTS_WITH_LINKS_SQL = """
+SELECT id, children, len(children)::INTEGER AS out_links FROM document_store WHERE len(children) > 0
+"""
+
+_LINKED_FROM = """
+lf AS (SELECT child AS id, count(*) AS linked_from
+       FROM (SELECT DISTINCT id AS father, unnest(children) AS child FROM document_store)
+       WHERE child IS NOT NULL AND child <> father GROUP BY child)
+"""
+
+STUB_DOCUMENTS_SQL = f"""
+WITH {_LINKED_FROM}
+SELECT d.id, d.pagerank, coalesce(lf.linked_from, 0) AS linked_from
+FROM document_store d LEFT JOIN lf ON lf.id = d.id WHERE d.url IS NULL
+"""
+
+DANGLING_PAGES_SQL = f"""
+WITH {_LINKED_FROM}
+SELECT d.id, d.url, coalesce(lf.linked_from, 0) AS linked_from
+FROM document_store d LEFT JOIN lf ON lf.id = d.id
+WHERE d.url IS NOT NULL AND coalesce(len(d.children), 0) = 0
+"""
+
+DOCUMENT_TYPE_COUNTS_SQL = """
+SELECT documentType, count(*) AS documents, count(*) FILTER (WHERE pagerank > 0) AS ranked
+FROM document_store WHERE url IS NOT NULL GROUP BY documentType
+"""
+
+UNSTORED_TARGETS_SQL = """
+WITH e AS (SELECT id AS father, unnest(children) AS child FROM document_store)
+SELECT child AS id, count(DISTINCT father) AS referrers, count(*) AS mentions FROM e
+WHERE child IS NOT NULL AND child NOT IN (SELECT id FROM document_store)
+GROUP BY child
+"""
+
+DOCUMENTS_MERGE_RANKS_SQL = """
+WITH r AS (SELECT id, arg_max(pagerank, run_id) AS pagerank FROM rank_runs
+           WHERE pagerank > 0 GROUP BY id)
+SELECT coalesce(d.id, r.id) AS id, d.url, d.title, d.summary, d.documentType, d.document, d.children,
+       coalesce(r.pagerank, d.pagerank) AS pagerank
+FROM document_store d FULL OUTER JOIN r ON d.id = r.id
+"""
+
+REBUILD_RELATIONSHIPS_SQL = """
+SELECT father, child FROM (SELECT id AS father, unnest(children) AS child FROM document_store)
+"""
