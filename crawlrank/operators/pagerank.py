@@ -186,11 +186,13 @@ class _Rounds:
         observation = Observation(f"{self.location}-{step}")
         observed = df.observe(observation, *[c.alias(k) for k, c in metrics.items()]) if metrics else df
         observed.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path), (observation.get if metrics else {})
+        # The schema is known, so reading a round back needs no footer scan.
+        self.schema = df.schema
+        return self.spark.read.schema(df.schema).parquet(path), (observation.get if metrics else {})
 
     def all(self) -> DataFrame:
         """Every round written so far, as one table."""
-        return self.spark.read.parquet(f"{self.location}/round_*")
+        return self.spark.read.schema(self.schema).parquet(f"{self.location}/round_*")
 
 
 def pagerank_converged(
