@@ -195,3 +195,31 @@ def url_variants(messages: DataFrame) -> DataFrame:
         F.transform("_v", lambda x: x["id"]).alias("ids"),
         "crawled",
     )
+
+
+def crawl_lag_by_shard(records: DataFrame) -> DataFrame:
+    """Per shard and hour of crawl time: records, late records and the largest lag in seconds.
+
+    A record is late when its ``crawl_ts`` is earlier than that of some record
+    of the same shard with a lower ``seq``.  The running maximum of
+    ``crawl_ts`` in seq order is found without putting a shard in one task:
+    each shard's records are cut into seq ranges, the maximum of all earlier
+    ranges comes from a window over one row per range, and the maximum inside
+    a range from a window over that range alone.
+    """
+    rows = records.select("shard", "seq", "crawl_ts").withColumn(
+        "span", F.floor(F.col("seq") / F.lit(SEQ_SPAN)))
+    spans = rows.groupBy("shard", "span").agg(F.max("crawl_ts").alias("span_max"))
+    earlier = Window.partitionBy("shard").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    before = spans.select("shard", "span", F.max("span_max").over(earlier).alias("before_span"))
+    inside = Window.partitionBy("shard", "span").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    running = rows.join(before, ["shard", "span"]).select(
+        "shard", "crawl_ts",
+        F.greatest(F.col("before_span"), F.max("crawl_ts").over(inside)).alias("seen"),
+    )
+    lag = F.when(F.col("crawl_ts") < F.col("seen"), F.timestamp_diff("MICROSECOND", "crawl_ts", "seen"))
+    return running.groupBy("shard", F.window("crawl_ts", "1 hour").start.alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(lag).alias("late"),
+        F.coalesce(F.max(lag) / F.lit(1_000_000.0), F.lit(0.0)).alias("max_lag_seconds"),
+    )

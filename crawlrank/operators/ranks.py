@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def positive(ranks: DataFrame) -> DataFrame:
@@ -45,3 +46,24 @@ def ranks_for_documents(ranks: DataFrame, store: DataFrame) -> DataFrame:
 def ranks_for_sources(ranks: DataFrame, links: DataFrame) -> DataFrame:
     """Ranks of pages that link somewhere (appear as a father)."""
     return ranks.join(links.select(F.col("father").alias("id")), "id", "left_semi").select("id", "pagerank")
+
+
+def rank_drift(rank_runs: DataFrame) -> DataFrame:
+    """Per ranking job and page: the rank in the job's previous and latest runs, and the change.
+
+    Only positive ranks count; a page missing from one of the two runs has a
+    null there and a null change.  The two latest runs of each job come from
+    the distinct ``(job, run_id)`` pairs, a table with one row per run.
+    """
+    runs = rank_runs.select("job", "run_id").distinct()
+    order = F.row_number().over(Window.partitionBy("job").orderBy(F.desc("run_id")))
+    latest_two = runs.withColumn("age", order).where(F.col("age") <= 2)
+    per_run = positive(rank_runs).groupBy("job", "run_id", "id").agg(F.max("pagerank").alias("pagerank"))
+    # At most two runs per job: a table bounded by twice the number of jobs.
+    picked = per_run.join(F.broadcast(latest_two), ["job", "run_id"])
+    pivot = picked.groupBy("job", "id").agg(
+        F.max(F.when(F.col("age") == 2, F.col("pagerank"))).alias("previous_rank"),
+        F.max(F.when(F.col("age") == 1, F.col("pagerank"))).alias("latest_rank"),
+    )
+    return pivot.select("job", "id", "previous_rank", "latest_rank",
+                        (F.col("latest_rank") - F.col("previous_rank")).alias("change"))

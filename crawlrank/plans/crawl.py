@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlrank.functions.ids import page_id
 from crawlrank.operators import crawl as crawl_ops
@@ -112,3 +111,21 @@ def url_variants(spark: SparkSession, catalog: str) -> DataFrame:
 def link_churn(spark: SparkSession, catalog: str) -> DataFrame:
     """Links added and removed between the two latest crawls of each re-crawled url."""
     return crawl_ops.link_churn(_messages(spark, catalog))
+
+
+def crawl_lag_by_shard(spark: SparkSession, catalog: str) -> DataFrame:
+    """Per shard and hour: records, records that arrived late in seq order, and the largest lag."""
+    return crawl_ops.crawl_lag_by_shard(_records(spark, catalog, ["shard", "seq", "crawl_ts"]))
+
+
+CRAWL_LAG_BY_SHARD_SQL = """
+WITH r AS (SELECT shard, seq, crawl_ts,
+                  max(crawl_ts) OVER (PARTITION BY shard ORDER BY seq
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           FROM crawl_records)
+SELECT shard, date_trunc('hour', crawl_ts) AS hour, count(*) AS records,
+       count(*) FILTER (WHERE crawl_ts < seen) AS late,
+       coalesce(max(epoch_us(seen) - epoch_us(crawl_ts)) FILTER (WHERE crawl_ts < seen) / 1000000.0, 0.0)
+         AS max_lag_seconds
+FROM r GROUP BY shard, date_trunc('hour', crawl_ts)
+"""

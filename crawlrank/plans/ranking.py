@@ -285,6 +285,11 @@ def ranks_for_documents(spark: SparkSession, catalog: str) -> DataFrame:
     return rank_ops.ranks_for_documents(ranks, T.document_store(spark, catalog, ["id"]))
 
 
+def rank_drift(spark: SparkSession, catalog: str) -> DataFrame:
+    """How each page's rank moved between the two latest runs of each ranking job."""
+    return rank_ops.rank_drift(T.rank_runs(spark, catalog))
+
+
 def ranks_for_sources(spark: SparkSession, catalog: str) -> DataFrame:
     """Current ranks of pages that link somewhere in the relationship table."""
     ranks = rank_ops.current_ranks(T.rank_runs(spark, catalog))
@@ -418,3 +423,14 @@ ids AS (SELECT id FROM docs UNION SELECT id FROM rels UNION SELECT id FROM edges
 SELECT ids.id, docs.pagerank AS documents_rank, rels.pagerank AS relationships_rank, edges.pagerank AS edge_list_rank,
        ids.id IN (SELECT id FROM document_store) AS stored
 FROM ids LEFT JOIN docs ON docs.id = ids.id LEFT JOIN rels ON rels.id = ids.id LEFT JOIN edges ON edges.id = ids.id"""
+
+RANK_DRIFT_SQL = """
+WITH runs AS (SELECT job, run_id, row_number() OVER (PARTITION BY job ORDER BY run_id DESC) AS age
+              FROM (SELECT DISTINCT job, run_id FROM rank_runs)),
+p AS (SELECT job, run_id, id, max(pagerank) AS pagerank FROM rank_runs WHERE pagerank > 0 GROUP BY ALL),
+picked AS (SELECT p.*, age FROM p JOIN runs USING (job, run_id) WHERE age <= 2)
+SELECT job, id, max(pagerank) FILTER (WHERE age = 2) AS previous_rank,
+       max(pagerank) FILTER (WHERE age = 1) AS latest_rank,
+       max(pagerank) FILTER (WHERE age = 1) - max(pagerank) FILTER (WHERE age = 2) AS change
+FROM picked GROUP BY job, id
+"""

@@ -53,3 +53,19 @@ def test_matches_brute_force(spark, request, folder, name):
     got = JOBS[name](spark, path).collect()
     expected = getattr(model, name)(_crawl(path))
     same_bag(got, expected)
+
+
+@pytest.mark.parametrize("name", ["recrawl_counts"])
+def test_ordered_scans_stitch_seq_ranges(spark, sf001, monkeypatch, name):
+    """With tiny seq ranges every url's history spans many ranges; results must not change."""
+    from crawlrank.operators import crawl as crawl_ops
+    monkeypatch.setattr(crawl_ops, "SEQ_SPAN", 7)
+    same_bag(JOBS[name](spark, sf001).collect(), getattr(model, name)(_crawl(sf001)))
+
+
+def test_crawl_lag_stitches_seq_ranges(spark, sf001, monkeypatch):
+    from compare import duckdb_over
+    from crawlrank.operators import crawl as crawl_ops
+    expected = duckdb_over(sf001).execute(crawl.CRAWL_LAG_BY_SHARD_SQL).fetchall()
+    monkeypatch.setattr(crawl_ops, "SEQ_SPAN", 5)
+    same_bag(crawl.crawl_lag_by_shard(spark, sf001).collect(), expected)

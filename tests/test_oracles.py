@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duckdb_over, same_bag
-from crawlrank.plans import links, ranking, store
+from crawlrank.plans import crawl, links, ranking, store
 
 CASES = {
     "audit_relationships": (links.audit_relationships, links.AUDIT_RELATIONSHIPS_SQL),
@@ -45,6 +45,8 @@ CASES = {
     "top_ranked_pages": (ranking.top_ranked_pages, ranking.TOP_RANKED_PAGES_SQL),
     "rank_changes": (ranking.rank_changes, ranking.RANK_CHANGES_SQL),
     "compare_rankings": (ranking.compare_rankings, ranking.COMPARE_RANKINGS_SQL),
+    "rank_drift": (ranking.rank_drift, ranking.RANK_DRIFT_SQL),
+    "crawl_lag_by_shard": (crawl.crawl_lag_by_shard, crawl.CRAWL_LAG_BY_SHARD_SQL),
 }
 
 SLOW = {"compare_rankings", "page_ranks", "top_ranked_pages", "rank_changes", "pagerank_normalized",

@@ -6,7 +6,6 @@ Every record and document here is made up for the tests.
 import json
 import os
 
-from pyspark.sql import functions as F
 
 import helpers
 from crawlrank.operators import documents as doc_ops
