@@ -17,6 +17,11 @@ def _links(spark: SparkSession, catalog: str) -> DataFrame:
     return T.relationships(spark, catalog)
 
 
+def scan_relationships(spark: SparkSession, catalog: str) -> DataFrame:
+    """The relationship table as ``(father, child)`` rows, a bag; no other column is read."""
+    return _links(spark, catalog)
+
+
 def audit_relationships(spark: SparkSession, catalog: str) -> DataFrame:
     """Total and distinct link counts of the relationship table."""
     return link_ops.edge_stats(_links(spark, catalog))
@@ -108,6 +113,8 @@ def export_edge_list(spark: SparkSession, catalog: str) -> DataFrame:
 # Reference SQL (DuckDB, over the catalog tables registered as views under
 # their names) stating what each job above returns.
 
+SCAN_RELATIONSHIPS_SQL = "SELECT father, child FROM relationships"
+
 AUDIT_RELATIONSHIPS_SQL = """
 SELECT count(*) AS total, count(DISTINCT (father, child)) AS "distinct" FROM relationships
 """

@@ -24,6 +24,11 @@ def documents_with_links(spark: SparkSession, catalog: str) -> DataFrame:
     return link_ops.documents_with_links(T.document_store(spark, catalog, ["id", "children"]))
 
 
+def extract_edges(spark: SparkSession, catalog: str) -> DataFrame:
+    """One ``(father, child)`` link per element of each stored document's children, repeats kept."""
+    return link_ops.current_links(T.document_store(spark, catalog, ["id", "children"]))
+
+
 def stub_documents(spark: SparkSession, catalog: str) -> DataFrame:
     """Rows holding only an id and a rank, with how many stored rows link to them."""
     return link_ops.stub_documents(T.document_store(spark, catalog, ["id", "url", "children", "pagerank"]))

@@ -78,6 +78,15 @@ def read_crawl_streams(spark: SparkSession, catalog: str, start_seq: int | None
     return spark.read.parquet(f"{work}/records")
 
 
+def stream_source(spark: SparkSession, catalog: str) -> DataFrame:
+    """The raw crawl records as the stream source delivers them, drained to a table and read back."""
+    work = storage.new_location(spark, "crawl_source")
+    query = crawl_stream(spark, _source(catalog)).writeStream.format("parquet") \
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start(f"{work}/records")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/records")
+
+
 def crawl_rate_by_hour(spark: SparkSession, catalog: str) -> DataFrame:
     """Per hour of crawl time: records, valid records and distinct valid urls, from a stream."""
     work = storage.new_location(spark, "crawl_rate_by_hour")

@@ -297,6 +297,10 @@ def read_crawl_streams(c):
     return [(r["seq"], r["stream_name"], r["shard"], r["crawl_ts"], r["value"]) for r in c.records]
 
 
+def stream_source(c):
+    return read_crawl_streams(c)
+
+
 def ingest_documents(c):
     store = {d["id"]: tuple(d[k] for k in ("id", "url", "title", "summary", "documentType", "document",
                                             "children", "pagerank")) for d in table(c.folder, "document_store")}

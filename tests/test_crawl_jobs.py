@@ -32,6 +32,7 @@ JOBS = {
     "ingest_documents": streams.ingest_documents,
     "ingest_with_relationships": streams.ingest_with_relationships,
     "read_crawl_streams": streams.read_crawl_streams,
+    "stream_source": streams.stream_source,
     "crawl_rate_by_hour": streams.crawl_rate_by_hour,
     "hourly_link_activity": streams.hourly_link_activity,
     "stream_new_pages": streams.stream_new_pages,

@@ -7,6 +7,8 @@ from crawlrank.plans import crawl, links, ranking, store
 
 CASES = {
     "audit_relationships": (links.audit_relationships, links.AUDIT_RELATIONSHIPS_SQL),
+    "scan_relationships": (links.scan_relationships, links.SCAN_RELATIONSHIPS_SQL),
+    "extract_edges": (store.extract_edges, store.REBUILD_RELATIONSHIPS_SQL),
     "distinct_edges": (links.distinct_edges, links.DISTINCT_EDGES_SQL),
     "edge_stats_by_father": (links.edge_stats_by_father, links.EDGE_STATS_BY_FATHER_SQL),
     "adjacency": (links.adjacency, links.ADJACENCY_SQL),
