@@ -20,17 +20,19 @@ def positive_ranks(rank_runs: DataFrame) -> DataFrame:
 def latest_ranks(rank_runs: DataFrame) -> DataFrame:
     """Per page: the positive rank of its latest run, that run and job, and the number of runs.
 
-    ``max_by`` in a grouped aggregate keeps one partial row per page and task,
-    so repeat rows and pages ranked in many runs are reduced before the shuffle.
+    The aggregates keep only fixed-width buffers (``max_by`` of a double by a
+    long), so Spark runs them as hash aggregates that combine on the map side;
+    the job name is attached afterwards from the table of runs, one row per run.
     """
-    per_run = positive(rank_runs).groupBy("id", "run_id").agg(
-        F.max("pagerank").alias("pagerank"), F.max("job").alias("job")
-    )
+    ranked = positive(rank_runs)
+    per_run = ranked.groupBy("id", "run_id").agg(F.max("pagerank").alias("pagerank"))
     latest = per_run.groupBy("id").agg(
-        F.max_by(F.struct("pagerank", "run_id", "job"), F.col("run_id")).alias("_r"),
+        F.max_by("pagerank", "run_id").alias("pagerank"),
+        F.max("run_id").alias("run_id"),
         F.count(F.lit(1)).alias("runs"),
     )
-    return latest.select("id", "_r.pagerank", "_r.run_id", "_r.job", "runs")
+    jobs = ranked.select("run_id", "job").distinct()
+    return latest.join(jobs, "run_id").select("id", "pagerank", "run_id", "job", "runs")
 
 
 def current_ranks(rank_runs: DataFrame) -> DataFrame:
