@@ -43,6 +43,8 @@ ITERATIONS = 10
 HUB_SPLIT = 1 << 15
 # Largest hub table that is broadcast; a larger one is joined with a shuffle.
 MAX_BROADCAST_HUBS = 2_000_000
+# Weighted links per partition of the persisted link table (about 100 MB).
+LINKS_PER_PARTITION = 1_000_000
 # Converged PageRank raises instead of returning ranks that have not converged.
 MAX_ROUNDS = 10_000
 
@@ -80,18 +82,24 @@ class LinkMatrix:
             F.sum("copies").alias("out_links"), F.count(F.lit(1)).alias("fanout")
         )
         buckets = F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(split))).cast("int")
-        self.degrees = degrees.select("father", "out_links", buckets.alias("buckets")).persist(
+        self.degrees = degrees.select("father", "out_links", "fanout", buckets.alias("buckets")).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         hubs = self.degrees.where(F.col("buckets") > 1).select("father", "buckets")
-        n_hubs = hubs.count()
+        sizes = self.degrees.agg(
+            F.count(F.when(F.col("buckets") > 1, F.lit(1))).alias("hubs"),
+            F.coalesce(F.sum("fanout"), F.lit(0)).alias("pairs"),
+        ).first()
+        n_hubs = sizes["hubs"]
         self.hubs = hubs if n_hubs else None
         self.broadcast_hubs = n_hubs <= MAX_BROADCAST_HUBS
         # Without hubs every page has one bucket and the links are keyed by page
         # alone; a constant bucket would let the optimizer drop it from the
         # join keys, and the links' partitioning would no longer match.
         self.keys = ["father", "bucket"] if self.hubs is not None else ["father"]
-        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # The link table is read by every round, so its partitions are sized by
+        # the data rather than by the session's shuffle setting.
+        n = partitions or max(1, -(-sizes["pairs"] // LINKS_PER_PARTITION))
         bucket = F.when(
             F.col("buckets") > 1, F.pmod(F.xxhash64("child"), F.col("buckets"))
         ).otherwise(F.lit(0))
