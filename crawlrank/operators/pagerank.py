@@ -43,7 +43,8 @@ ITERATIONS = 10
 HUB_SPLIT = 1 << 15
 # Largest hub table that is broadcast; a larger one is joined with a shuffle.
 MAX_BROADCAST_HUBS = 2_000_000
-# Weighted links per partition of the persisted link table (about 100 MB).
+# Weighted links per partition of the persisted link table (about 100 MB),
+# when that asks for more partitions than the session's shuffle setting.
 LINKS_PER_PARTITION = 1_000_000
 # Converged PageRank raises instead of returning ranks that have not converged.
 MAX_ROUNDS = 10_000
@@ -97,9 +98,11 @@ class LinkMatrix:
         # alone; a constant bucket would let the optimizer drop it from the
         # join keys, and the links' partitioning would no longer match.
         self.keys = ["father", "bucket"] if self.hubs is not None else ["father"]
-        # The link table is read by every round, so its partitions are sized by
-        # the data rather than by the session's shuffle setting.
-        n = partitions or max(1, -(-sizes["pairs"] // LINKS_PER_PARTITION))
+        # At least the session's shuffle partitions: Spark keeps an existing
+        # partitioning for a join only when it has that many, and would
+        # otherwise shuffle the links every round.  More when the links need it.
+        shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n = partitions or max(shuffle, -(-sizes["pairs"] // LINKS_PER_PARTITION))
         bucket = F.when(
             F.col("buckets") > 1, F.pmod(F.xxhash64("child"), F.col("buckets"))
         ).otherwise(F.lit(0))
