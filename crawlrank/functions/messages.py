@@ -65,7 +65,7 @@ def field_kinds(in_object: Column) -> list[Column]:
     return [*kinds, F.coalesce(urls_ok, F.lit(False)).alias("urls_ok")]
 
 
-def verdict(value: Column, text: Column, in_array: Column, in_object: Column) -> tuple[Column, Column]:
+def validity(value: Column, text: Column, in_array: Column, in_object: Column) -> tuple[Column, Column]:
     """``(reason, field)`` of one record from its parses and the ``field_kinds`` columns.
 
     ``reason`` is null for a valid message, else null_value, unreadable,

@@ -41,13 +41,13 @@ def replayed_records(records: DataFrame) -> DataFrame:
     return joined.where(F.col("seq") > F.col("first_seq")).select("seq", "first_seq", "copies")
 
 
-def crawl_quality_report(judged: DataFrame, replays: DataFrame) -> DataFrame:
+def crawl_quality_report(classified: DataFrame, replays: DataFrame) -> DataFrame:
     """Records per ``(stream_name, shard)`` by outcome, and valid records that are replays.
 
-    ``judged`` is the output of ``classify_records`` keeping ``seq``,
+    ``classified`` is the output of ``classify_records`` keeping ``seq``,
     ``stream_name`` and ``shard``; ``replays`` is ``replayed_records``.
     """
-    flagged = judged.join(replays.select("seq", F.lit(True).alias("_replay")), "seq", "left")
+    flagged = classified.join(replays.select("seq", F.lit(True).alias("_replay")), "seq", "left")
 
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))

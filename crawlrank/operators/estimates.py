@@ -25,10 +25,10 @@ def approx_distinct_edges(links: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     )
 
 
-def approx_daily_pages(judged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_pages(classified: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per calendar day of ``crawl_ts``: exact records and an estimate of distinct valid urls."""
     valid_url = F.when(F.col("reason").isNull(), F.col("url"))
-    return judged.groupBy(F.to_date("crawl_ts").alias("day")).agg(
+    return classified.groupBy(F.to_date("crawl_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct(valid_url, rsd).alias("pages_estimate"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlrank.functions.ids import child_ids, page_id
-from crawlrank.functions.messages import field_kinds, message_fields, parse_payload, payload_text, verdict
+from crawlrank.functions.messages import field_kinds, message_fields, parse_payload, payload_text, validity
 from crawlrank.functions.text import summary
 from crawlrank.schemas import DOCUMENT_COLUMNS
 
@@ -21,7 +21,7 @@ def classify_records(records: DataFrame, keep: list[str] | None = None) -> DataF
     five message fields (null unless valid).
 
     The work is layered in separate projections (text, the two parses, the
-    field types, the verdict, the fields) so that each expensive expression is
+    field types, the validity, the fields) so that each expensive expression is
     evaluated once per record: Spark does not merge projections when merging
     would repeat a costly expression.
     """
@@ -31,14 +31,14 @@ def classify_records(records: DataFrame, keep: list[str] | None = None) -> DataF
     in_array, in_object = parse_payload(F.col("_text"))
     parsed = text.select(*keep, "value", "_text", in_array.alias("_in_array"), in_object.alias("_in_object"))
     typed = parsed.select("*", *field_kinds(F.col("_in_object")))
-    reason, field = verdict(F.col("value"), F.col("_text"), F.col("_in_array"), F.col("_in_object"))
-    judged = typed.select(*keep, reason.alias("reason"), field.alias("field"), "_in_object")
+    reason, field = validity(F.col("value"), F.col("_text"), F.col("_in_array"), F.col("_in_object"))
+    classified = typed.select(*keep, reason.alias("reason"), field.alias("field"), "_in_object")
     valid = F.col("reason").isNull()
     fields = [F.when(valid, c).alias(name) for c, name in zip(message_fields(F.col("_in_object")), MESSAGE_COLUMNS)]
-    return judged.select(*keep, "reason", "field", *fields)
+    return classified.select(*keep, "reason", "field", *fields)
 
 
-def only_valid(judged: DataFrame, columns: list[str]) -> DataFrame:
+def only_valid(classified: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``classify_records`` output that are valid messages, with ``columns``.
 
     Rows are dropped by a generator that emits zero or one row, not by a
@@ -46,13 +46,13 @@ def only_valid(judged: DataFrame, columns: list[str]) -> DataFrame:
     the JSON parse a second time inside the filter.
     """
     row = F.struct(*columns)
-    return judged.select(F.inline(F.when(F.col("reason").isNull(), F.array(row)).otherwise(F.array())))
+    return classified.select(F.inline(F.when(F.col("reason").isNull(), F.array(row)).otherwise(F.array())))
 
 
-def only_invalid(judged: DataFrame, columns: list[str]) -> DataFrame:
+def only_invalid(classified: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``classify_records`` output that are not valid messages, with ``columns``."""
     row = F.struct(*columns)
-    return judged.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(row)).otherwise(F.array())))
+    return classified.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(row)).otherwise(F.array())))
 
 
 def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -63,8 +63,8 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Every record that is not a valid message: ``seq``, raw ``value``, ``reason``, ``field``."""
-    judged = classify_records(records, keep=["seq", "value"])
-    return only_invalid(judged, ["seq", "value", "reason", "field"])
+    classified = classify_records(records, keep=["seq", "value"])
+    return only_invalid(classified, ["seq", "value", "reason", "field"])
 
 
 def document_ids(messages: DataFrame) -> DataFrame:

@@ -77,9 +77,9 @@ def replayed_records(spark: SparkSession, catalog: str) -> DataFrame:
 def crawl_quality_report(spark: SparkSession, catalog: str) -> DataFrame:
     """Records per stream and shard by validity outcome, and valid replays."""
     records = _records(spark, catalog, ["seq", "stream_name", "shard", "value"])
-    judged = msg_ops.classify_records(records, keep=["seq", "stream_name", "shard"])
+    classified = msg_ops.classify_records(records, keep=["seq", "stream_name", "shard"])
     replays = crawl_ops.replayed_records(_records(spark, catalog, ["seq", "value"]))
-    return crawl_ops.crawl_quality_report(judged, replays)
+    return crawl_ops.crawl_quality_report(classified, replays)
 
 
 def url_index(spark: SparkSession, catalog: str) -> DataFrame:

@@ -17,8 +17,8 @@ def approx_distinct_edges(spark: SparkSession, catalog: str) -> DataFrame:
 def approx_daily_pages(spark: SparkSession, catalog: str) -> DataFrame:
     """Per crawl day: exact records and an estimate of distinct valid urls (within 3%)."""
     records = T.crawl_records(spark, catalog, ["seq", "crawl_ts", "value"])
-    judged = msg_ops.classify_records(records, keep=["seq", "crawl_ts"])
-    return est.approx_daily_pages(judged)
+    classified = msg_ops.classify_records(records, keep=["seq", "crawl_ts"])
+    return est.approx_daily_pages(classified)
 
 
 def approx_rank_quantiles(spark: SparkSession, catalog: str) -> DataFrame:

@@ -47,17 +47,17 @@ def ingest_batch(batch: DataFrame, batch_id: int, targets: IngestTargets) -> Non
     """Write one micro-batch of raw records to every target."""
     spark = batch.sparkSession
     key = f"{targets.name}-{batch_id}"
-    judged = classify_records(batch, keep=["seq", "value"]).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_records(batch, keep=["seq", "value"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = judged.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "field")
+        bad = classified.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "field")
         bad.write.mode("overwrite").parquet(f"{targets.quarantine}/batch={key}")
-        valid = judged.where(F.col("reason").isNull()).select("seq", *MESSAGE_COLUMNS)
+        valid = classified.where(F.col("reason").isNull()).select("seq", *MESSAGE_COLUMNS)
         appended = None
         if targets.links is not None:
             appended = targets.links.append(spark, message_edges(valid).select("father", "child"), key)
         targets.store.append_batch(spark, latest_documents(valid), key)
         if targets.batch_log is not None:
-            summary = judged.agg(
+            summary = classified.agg(
                 F.count(F.lit(1)).alias("records"),
                 F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid"),
                 F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("quarantined"),
@@ -70,7 +70,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, targets: IngestTargets) -> Non
             )
             summary.write.mode("overwrite").parquet(f"{targets.batch_log}/batch={key}")
     finally:
-        judged.unpersist()
+        classified.unpersist()
 
 
 def start_ingest(

@@ -51,10 +51,10 @@ def _hour(ts: str) -> F.Column:
 
 def crawl_rate_updates(records: DataFrame, watermark: str | None = None) -> DataFrame:
     """Streaming aggregate per ``(window_start, url)``: records and valid records (url null when invalid)."""
-    judged = classify_records(records, keep=["seq", "crawl_ts"])
+    classified = classify_records(records, keep=["seq", "crawl_ts"])
     if watermark:
-        judged = judged.withWatermark("crawl_ts", watermark)
-    keyed = judged.select(
+        classified = classified.withWatermark("crawl_ts", watermark)
+    keyed = classified.select(
         _hour("crawl_ts").alias("window_start"),
         F.when(F.col("reason").isNull(), F.col("url")).alias("url"),
         F.col("reason").isNull().alias("ok"),
@@ -79,13 +79,13 @@ def link_activity_updates(records: DataFrame, watermark: str | None = None) -> D
     targets of a url in an hour are then the non-null keys, so no key's state
     grows with the number of times a url was crawled.
     """
-    judged = decode_messages(records, keep=["seq", "crawl_ts"])
+    classified = decode_messages(records, keep=["seq", "crawl_ts"])
     if watermark:
-        judged = judged.withWatermark("crawl_ts", watermark)
+        classified = classified.withWatermark("crawl_ts", watermark)
     head = F.array(F.struct(F.lit(None).cast("string").alias("target"), F.lit(1).alias("m"),
                             F.size("urls").alias("l")))
     tail = F.transform("urls", lambda u: F.struct(u.alias("target"), F.lit(0).alias("m"), F.lit(0).alias("l")))
-    keyed = judged.select(_hour("crawl_ts").alias("window_start"), "url",
+    keyed = classified.select(_hour("crawl_ts").alias("window_start"), "url",
                           F.explode(F.concat(head, tail)).alias("e")).select("window_start", "url", "e.*")
     return keyed.groupBy("window_start", "url", "target").agg(
         F.sum("m").alias("messages"), F.sum("l").alias("links"))

@@ -22,11 +22,11 @@ class Crawl:
     def __init__(self, folder):
         self.folder = folder
         self.records = sorted(table(folder, "crawl_records"), key=lambda r: r["seq"])
-        self.judged = []
+        self.classified = []
         for r in self.records:
             reason, field, msg = helpers.classify(r["value"])
-            self.judged.append((r, reason, field, msg))
-        self.valid = [(r, m) for r, reason, _, m in self.judged if reason is None]
+            self.classified.append((r, reason, field, msg))
+        self.valid = [(r, m) for r, reason, _, m in self.classified if reason is None]
 
     def winners(self):
         best = {}
@@ -94,7 +94,7 @@ def child_ids(c):
 
 
 def quarantine_crawl_records(c):
-    return [(r["seq"], r["value"], reason, field) for r, reason, field, _ in c.judged if reason is not None]
+    return [(r["seq"], r["value"], reason, field) for r, reason, field, _ in c.classified if reason is not None]
 
 
 def current_crawl_messages(c):
@@ -120,7 +120,7 @@ def replayed_records(c):
 def crawl_quality_report(c):
     replays = _replays(c)
     out = defaultdict(lambda: [0] * 7)
-    for r, reason, _, _ in c.judged:
+    for r, reason, _, _ in c.classified:
         row = out[(r["stream_name"], r["shard"])]
         row[0] += 1
         if reason is None:
@@ -267,7 +267,7 @@ def _hour(ts):
 
 def crawl_rate_by_hour(c):
     recs, valid, urls = Counter(), Counter(), defaultdict(set)
-    for r, reason, _, m in c.judged:
+    for r, reason, _, m in c.classified:
         h = _hour(r["crawl_ts"])
         recs[h] += 1
         if reason is None:

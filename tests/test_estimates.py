@@ -25,7 +25,7 @@ def test_daily_pages_within_three_percent(spark, request, folder):
     path = request.getfixturevalue(folder)
     crawl = model.Crawl(path)
     records, urls = Counter(), defaultdict(set)
-    for r, reason, _, m in crawl.judged:
+    for r, reason, _, m in crawl.classified:
         records[r["crawl_ts"].date()] += 1
         if reason is None:
             urls[r["crawl_ts"].date()].add(m["url"])
