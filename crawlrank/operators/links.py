@@ -90,9 +90,10 @@ def mutual_links(links: DataFrame) -> DataFrame:
 
 
 def referrers(links: DataFrame) -> DataFrame:
-    """Per child: ``referrers`` = distinct fathers other than the child itself."""
-    pairs = links.where(F.col("father") != F.col("child")).select("father", "child").distinct()
-    return pairs.groupBy(F.col("child").alias("id")).agg(F.count(F.lit(1)).alias("referrers"))
+    """Per child: ``referrers`` = distinct fathers other than the child itself (0 if only itself)."""
+    pairs = links.select("father", "child").distinct()
+    other = F.when(F.col("father") != F.col("child"), F.lit(1))
+    return pairs.groupBy(F.col("child").alias("id")).agg(F.count(other).alias("referrers"))
 
 
 def top_linked_pages(links: DataFrame, store: DataFrame, limit: int = 100) -> DataFrame:

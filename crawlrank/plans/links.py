@@ -145,8 +145,8 @@ FROM o FULL OUTER JOIN i ON o.id = i.id
 """
 
 TOP_LINKED_PAGES_SQL = """
-WITH r AS (SELECT child AS id, count(DISTINCT father) AS referrers FROM relationships
-           WHERE father <> child GROUP BY child),
+WITH r AS (SELECT child AS id, count(DISTINCT father) FILTER (WHERE father <> child) AS referrers
+           FROM relationships GROUP BY child),
 top AS (SELECT id, referrers, row_number() OVER (ORDER BY referrers DESC, id) AS position FROM r)
 SELECT position::INTEGER AS position, top.id, referrers, d.url
 FROM top LEFT JOIN document_store d ON d.id = top.id WHERE position <= 100
