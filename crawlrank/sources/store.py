@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.operators.documents import _conform, replace_documents
+from crawlrank.operators.documents import BROADCAST_ROWS, _conform, replace_documents
 from crawlrank.schemas import DOCUMENT, DOCUMENT_COLUMNS, LINK
 from crawlrank.sources import storage
 
@@ -64,7 +64,12 @@ class DocumentStore:
             F.max_by(F.struct(*[c for c in DOCUMENT_COLUMNS if c != "id"]), F.col("seq")).alias("_d")
         )
         newest = newest.select("id", "_d.*").select(*columns)
-        kept = self._base(spark, columns).join(newest.select("id"), "id", "left_anti")
+        # The updated ids are counted first: when few, they are broadcast and
+        # the base version is filtered in place instead of being shuffled.
+        ids = newest.select("id")
+        if ids.count() <= BROADCAST_ROWS:
+            ids = F.broadcast(ids)
+        kept = self._base(spark, columns).join(ids, "id", "left_anti")
         return kept.unionByName(newest)
 
     def append_batch(self, spark: SparkSession, documents: DataFrame, batch_id: int) -> None:
