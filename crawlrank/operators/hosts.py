@@ -61,3 +61,23 @@ def host_rank_totals(ranks: DataFrame, store: DataFrame) -> DataFrame:
         F.max("pagerank").alias("max_rank"),
         F.min_by("id", top_key).alias("top_id"),
     )
+
+
+def host_crawl_coverage(messages: DataFrame) -> DataFrame:
+    """Per host of link targets: distinct targets, how many were crawled, mentions and the crawled share.
+
+    A target is crawled when it is the url of some valid message.  Targets
+    are counted per distinct string (grouped first, with map-side combining),
+    so a heavily linked page adds one row, not one row per mention.
+    """
+    mentions = messages.select(F.explode("urls").alias("target")).groupBy("target").agg(
+        F.count(F.lit(1)).alias("mentions"))
+    crawled = messages.select(F.col("url").alias("target")).distinct().withColumn("is_crawled", F.lit(1))
+    hosted = mentions.withColumn("host", host_of(F.col("target"))).where(F.col("host").isNotNull())
+    joined = hosted.join(crawled, "target", "left")
+    per_host = joined.groupBy("host").agg(
+        F.count(F.lit(1)).alias("targets"),
+        F.count("is_crawled").alias("crawled"),
+        F.sum("mentions").alias("mentions"),
+    )
+    return per_host.withColumn("coverage", F.col("crawled") / F.col("targets"))

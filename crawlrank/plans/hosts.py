@@ -43,3 +43,8 @@ def host_rank_totals(spark: SparkSession, catalog: str) -> DataFrame:
     store = T.document_store(spark, catalog, ["id", "url", "children"])
     ranks = documents_ranking(store.select("id", "children"))
     return host_ops.host_rank_totals(ranks, store)
+
+
+def host_crawl_coverage(spark: SparkSession, catalog: str) -> DataFrame:
+    """Per host of link targets: how much of what the crawl links to has been crawled."""
+    return host_ops.host_crawl_coverage(_messages(spark, catalog))

@@ -320,3 +320,16 @@ def ingest_with_relationships(c):
 
 def relationships_append(c):
     return ingest_with_relationships(c)
+
+
+def host_crawl_coverage(c):
+    crawled = {m["url"] for _, m in c.valid}
+    mentions = Counter(u for _, m in c.valid for u in m["urls"])
+    per = defaultdict(lambda: [0, 0, 0])
+    for t, n in mentions.items():
+        h = host_of(t)
+        if h is not None:
+            per[h][0] += 1
+            per[h][1] += t in crawled
+            per[h][2] += n
+    return [(h, a, b, m, b / a) for h, (a, b, m) in per.items()]

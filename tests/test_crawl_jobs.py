@@ -27,6 +27,7 @@ JOBS = {
     "host_pagerank": hosts.host_pagerank,
     "host_summary": hosts.host_summary,
     "host_rank_totals": hosts.host_rank_totals,
+    "host_crawl_coverage": hosts.host_crawl_coverage,
     "documents_replace": store.documents_replace,
     "relationships_append": links.relationships_append,
     "ingest_documents": streams.ingest_documents,
