@@ -66,6 +66,7 @@ def stream_batches(spark: SparkSession, catalog: str, interval: str = ingest.BAT
 
 def read_crawl_streams(spark: SparkSession, catalog: str, start_seq: int | None = None) -> DataFrame:
     """The union of every crawl stream from a start position, drained to a table and read back."""
+    # The names of the source streams: one row per stream, a handful at most.
     names = [r["stream_name"] for r in
              T.crawl_records(spark, catalog, ["stream_name"]).distinct().collect()]
     work = storage.new_location(spark, "crawl_streams")

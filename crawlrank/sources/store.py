@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.operators.documents import BROADCAST_ROWS, _conform, replace_documents
+from crawlrank.operators.documents import BROADCAST_ROWS, _conform
 from crawlrank.schemas import DOCUMENT, DOCUMENT_COLUMNS, LINK
 from crawlrank.sources import storage
 
@@ -85,12 +85,6 @@ class DocumentStore:
         return DocumentStore(base=location)
 
 
-def replace_into(spark: SparkSession, store: DocumentStore, documents: DataFrame, location: str) -> DocumentStore:
-    """Batch keyed replace: write store ∪ documents (documents win) as a new version."""
-    write_version(replace_documents(store.read(spark), documents), location)
-    return DocumentStore(base=location)
-
-
 @dataclass(frozen=True)
 class LinkTable:
     """A bag of ``(father, child)`` links: an optional base table plus appended batches."""
