@@ -35,3 +35,14 @@ def test_range_filter_reaches_the_scan(spark, sf001):
 def test_counts_prune_payloads(spark, sf001):
     plan = _plan(crawl.replayed_records(spark, sf001))
     assert "ReadSchema: struct<seq:bigint,value:binary>" in plan
+
+
+def test_store_ranking_reads_only_ids_and_children(spark, sf001):
+    from crawlrank.operators import links as link_ops
+    from crawlrank.sources import tables as T
+    from crawlrank.sources.store import DocumentStore
+
+    store = DocumentStore(base=T.table_path(sf001, T.DOCUMENT_STORE))
+    plan = _plan(link_ops.current_links(store.read(spark, ["id", "children"])))
+    assert "ReadSchema: struct<id:string,children:array<string>>" in plan
+    assert "document:" not in plan
