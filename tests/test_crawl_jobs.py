@@ -71,3 +71,38 @@ def test_crawl_lag_stitches_seq_ranges(spark, sf001, monkeypatch):
     expected = duckdb_over(sf001).execute(crawl.CRAWL_LAG_BY_SHARD_SQL).fetchall()
     monkeypatch.setattr(crawl_ops, "SEQ_SPAN", 5)
     same_bag(crawl.crawl_lag_by_shard(spark, sf001).collect(), expected)
+
+
+def _range_crawl(path, lo, hi):
+    c = model.Crawl(path)
+    c.records = [r for r in c.records if lo <= r["seq"] < hi]
+    c.classified = [j for j in c.classified if lo <= j[0]["seq"] < hi]
+    c.valid = [v for v in c.valid if lo <= v[0]["seq"] < hi]
+    return c
+
+
+def test_documents_replace_range(spark, sf001):
+    got = store.documents_replace(spark, sf001, from_seq=40, to_seq=150).collect()
+    same_bag(got, model.documents_replace(_range_crawl(sf001, 40, 150)))
+
+
+def test_relationships_append_range(spark, sf001):
+    got = links.relationships_append(spark, sf001, from_seq=40, to_seq=150).collect()
+    same_bag(got, model.relationships_append(_range_crawl(sf001, 40, 150)))
+
+
+def test_read_crawl_streams_start_positions(spark, sf001):
+    c = _crawl(sf001)
+    got = streams.read_crawl_streams(spark, sf001, start_seq=100).collect()
+    same_bag(got, [r for r in model.read_crawl_streams(c) if r[0] >= 100])
+    from crawlrank.sources import tables as T
+    from crawlrank.streaming.source import read_crawl_streams
+    stream = read_crawl_streams(spark, T.table_path(sf001, T.CRAWL_RECORDS), ["crawl-main", "crawl-recrawl"],
+                                {"crawl-main": 50, "crawl-recrawl": 200})
+    from crawlrank.sources import storage
+    out = storage.new_location(spark, "test-streams")
+    stream.writeStream.format("parquet").option("checkpointLocation", out + "/ck").trigger(availableNow=True) \
+        .start(out + "/rows").awaitTermination()
+    expected = [r for r in model.read_crawl_streams(c)
+                if r[0] >= {"crawl-main": 50, "crawl-recrawl": 200}.get(r[1], 0) and r[1] in ("crawl-main", "crawl-recrawl")]
+    same_bag(spark.read.parquet(out + "/rows").collect(), expected)
