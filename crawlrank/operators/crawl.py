@@ -125,11 +125,15 @@ def link_churn(messages: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("url").orderBy(F.desc("seq"))
     top2 = messages.select("url", "seq", "urls").withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 2)
-    latest = top2.where(F.col("rn") == 1).select("url", F.col("seq").alias("latest_seq"),
-                                                  F.array_distinct("urls").alias("a"))
-    previous = top2.where(F.col("rn") == 2).select("url", F.col("seq").alias("previous_seq"),
-                                                    F.array_distinct("urls").alias("b"))
-    both = latest.join(previous, "url")
+    # The window output is already partitioned by url, so this pivot of at most
+    # two rows per url needs no further shuffle.
+    links = F.array_distinct("urls")
+    both = top2.groupBy("url").agg(
+        F.max(F.when(F.col("rn") == 1, F.col("seq"))).alias("latest_seq"),
+        F.max(F.when(F.col("rn") == 2, F.col("seq"))).alias("previous_seq"),
+        F.first(F.when(F.col("rn") == 1, links), ignorenulls=True).alias("a"),
+        F.first(F.when(F.col("rn") == 2, links), ignorenulls=True).alias("b"),
+    ).where(F.col("previous_seq").isNotNull())
     return both.select(
         "url", "latest_seq", "previous_seq",
         F.sort_array(F.array_except("a", "b")).alias("added"),
