@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from crawlrank.functions.ids import page_id
 from crawlrank.functions.urls import normal_url
+from crawlrank.sources.storage import materialize
 
 # Width of the seq ranges an ordered per-URL scan is split into.
 SEQ_SPAN = 1 << 20
@@ -70,10 +71,12 @@ def recrawl_counts(messages: DataFrame) -> DataFrame:
     ``messages`` needs ``url, seq, crawl_ts, document``.  Documents are
     compared by a 256-bit digest with their length.
     """
-    slim = messages.select(
+    # The slim rows feed two aggregations; writing them once keeps the payload
+    # parse to one per record.
+    slim = materialize(messages.select(
         "url", "seq", "crawl_ts",
         F.concat(F.sha2(F.encode("document", "UTF-8"), 256), F.lit(":"), F.length("document")).alias("h"),
-    )
+    ), "recrawl-counts")
     totals = slim.groupBy("url").agg(
         F.count(F.lit(1)).alias("crawls"),
         F.count_distinct("h").alias("versions"),
@@ -155,39 +158,48 @@ def duplicate_content(winners: DataFrame) -> DataFrame:
     return groups.where(F.col("pages") >= 2).select("content_id", "pages", "urls", "chars")
 
 
-def _targets(messages: DataFrame) -> DataFrame:
-    """One ``(url, target)`` row per element of each message's links."""
-    return messages.select("url", F.explode("urls").alias("target"))
+def strings_seen(messages: DataFrame) -> DataFrame:
+    """One row per url and per link element of each message, in a single pass over the messages.
+
+    Columns: ``s`` (the string), ``ref`` (the listing url, null on the url's
+    own row) and ``is_url`` (1 on the url's own row, else 0).  Deriving all
+    strings from one explode keeps the payload parse to one per record.
+    """
+    own = F.array(F.struct(F.col("url").alias("s"), F.lit(None).cast("string").alias("ref"),
+                           F.lit(1).alias("is_url")))
+    listed = F.transform("urls", lambda u: F.struct(u.alias("s"), F.col("url").alias("ref"),
+                                                     F.lit(0).alias("is_url")))
+    return messages.select(F.explode(F.concat(own, listed)).alias("e")).select("e.*")
+
+
+def _per_string(messages: DataFrame) -> DataFrame:
+    """Per string: crawled flag (url of some message), distinct referrers and mentions as a link."""
+    per_ref = strings_seen(messages).groupBy("s", "ref").agg(
+        F.max("is_url").alias("is_url"), F.count(F.lit(1)).alias("n"))
+    return per_ref.groupBy("s").agg(
+        (F.max("is_url") == F.lit(1)).alias("crawled"),
+        F.count("ref").alias("referrers"),
+        F.coalesce(F.sum(F.when(F.col("ref").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("mentions"),
+    )
 
 
 def url_index(messages: DataFrame) -> DataFrame:
     """Every url or link target seen: its id, whether it was crawled, and its distinct referrers."""
-    listed = _targets(messages).select(F.col("target").alias("s"), F.col("url").alias("ref")).distinct()
-    listed = listed.select("s", "ref", F.lit(False).alias("crawled"))
-    crawled = messages.select(F.col("url").alias("s"), F.lit(None).cast("string").alias("ref"),
-                              F.lit(True).alias("crawled"))
-    both = listed.unionByName(crawled)
-    per = both.groupBy("s").agg(F.max("crawled").alias("crawled"), F.count("ref").alias("referrers"))
+    per = _per_string(messages)
     return per.select(F.col("s").alias("url"), page_id("s").alias("id"), "crawled", "referrers")
 
 
 def crawl_frontier(messages: DataFrame, store: DataFrame) -> DataFrame:
     """Link targets never crawled and not stored as a crawled page, with referrers and mentions."""
-    per_pair = _targets(messages).groupBy("target", "url").agg(F.count(F.lit(1)).alias("n"))
-    per_target = per_pair.groupBy("target").agg(
-        F.count(F.lit(1)).alias("referrers"), F.sum("n").alias("mentions"))
-    crawled = messages.select(F.col("url").alias("target")).distinct()
+    uncrawled = _per_string(messages).where(~F.col("crawled")).withColumn("id", page_id("s"))
     stored = store.where(F.col("url").isNotNull()).select("id")
-    uncrawled = per_target.join(crawled, "target", "left_anti").withColumn("id", page_id("target"))
     return uncrawled.join(stored, "id", "left_anti").select(
-        F.col("target").alias("url"), "id", "referrers", "mentions")
+        F.col("s").alias("url"), "id", "referrers", "mentions")
 
 
 def url_variants(messages: DataFrame) -> DataFrame:
     """Normal forms reached by two or more distinct urls or link targets."""
-    cands = messages.select(F.col("url").alias("s"), F.lit(1).alias("is_url")).unionByName(
-        _targets(messages).select(F.col("target").alias("s"), F.lit(0).alias("is_url")))
-    distinct = cands.groupBy("s").agg(F.max("is_url").alias("is_url"))
+    distinct = strings_seen(messages).groupBy("s").agg(F.max("is_url").alias("is_url"))
     normed = distinct.select("s", "is_url", normal_url(F.col("s")).alias("normal_url"))
     groups = normed.groupBy("normal_url").agg(
         F.sort_array(F.collect_list(F.struct("s", page_id("s").alias("id")))).alias("_v"),

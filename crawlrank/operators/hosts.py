@@ -29,23 +29,21 @@ def host_edges(winners: DataFrame) -> DataFrame:
     return links.select(F.col("src_host").alias("father"), F.col("dst_host").alias("child")).distinct()
 
 
-def host_summary(messages: DataFrame, winners: DataFrame) -> DataFrame:
-    """Per host: crawled ``pages``, valid ``crawls``, and ``internal_links``/``external_links`` of its pages."""
-    per_url = messages.select(host_of(F.col("url")).alias("host"), "url").where(F.col("host").isNotNull())
-    crawl = per_url.groupBy("host", "url").agg(F.count(F.lit(1)).alias("n")).groupBy("host").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("n").alias("crawls"))
-    exploded = winners.select(host_of(F.col("url")).alias("host"), F.explode("urls").alias("target"))
-    linked = exploded.select("host", host_of(F.col("target")).alias("dst")).where(
-        F.col("host").isNotNull() & F.col("dst").isNotNull())
-    links = linked.groupBy("host").agg(
-        F.count(F.when(F.col("dst") == F.col("host"), F.lit(1))).alias("internal_links"),
-        F.count(F.when(F.col("dst") != F.col("host"), F.lit(1))).alias("external_links"))
-    zero = F.lit(0).cast("long")
-    joined = crawl.join(links, "host", "left")
-    return joined.select(
-        "host", "pages", "crawls",
-        F.coalesce("internal_links", zero).alias("internal_links"),
-        F.coalesce("external_links", zero).alias("external_links"),
+def host_summary(winners: DataFrame) -> DataFrame:
+    """Per host: crawled ``pages``, valid ``crawls``, and ``internal_links``/``external_links`` of its pages.
+
+    ``winners`` is one row per url (its winning message and ``crawls``, the
+    number of valid messages of the url), so all counts come from one pass.
+    """
+    pages = winners.select(host_of(F.col("url")).alias("host"), "crawls", "urls").where(F.col("host").isNotNull())
+    targets = F.transform("urls", lambda u: host_of(u))
+    internal = F.size(F.filter(targets, lambda h: h.isNotNull() & (h == F.col("host"))))
+    external = F.size(F.filter(targets, lambda h: h.isNotNull() & (h != F.col("host"))))
+    return pages.groupBy("host").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("crawls").alias("crawls"),
+        F.sum(internal).cast("long").alias("internal_links"),
+        F.sum(external).cast("long").alias("external_links"),
     )
 
 
@@ -66,18 +64,20 @@ def host_rank_totals(ranks: DataFrame, store: DataFrame) -> DataFrame:
 def host_crawl_coverage(messages: DataFrame) -> DataFrame:
     """Per host of link targets: distinct targets, how many were crawled, mentions and the crawled share.
 
-    A target is crawled when it is the url of some valid message.  Targets
-    are counted per distinct string (grouped first, with map-side combining),
-    so a heavily linked page adds one row, not one row per mention.
+    A target is crawled when it is the url of some valid message.  Urls and
+    link targets come from one pass over the messages and are counted per
+    distinct string first, so a heavily linked page adds one row.
     """
-    mentions = messages.select(F.explode("urls").alias("target")).groupBy("target").agg(
-        F.count(F.lit(1)).alias("mentions"))
-    crawled = messages.select(F.col("url").alias("target")).distinct().withColumn("is_crawled", F.lit(1))
-    hosted = mentions.withColumn("host", host_of(F.col("target"))).where(F.col("host").isNotNull())
-    joined = hosted.join(crawled, "target", "left")
-    per_host = joined.groupBy("host").agg(
+    from crawlrank.operators.crawl import strings_seen
+
+    per = strings_seen(messages).groupBy("s").agg(
+        F.max("is_url").alias("is_url"),
+        F.count(F.when(F.col("ref").isNotNull(), F.lit(1))).alias("mentions"),
+    ).where(F.col("mentions") > 0)
+    hosted = per.withColumn("host", host_of(F.col("s"))).where(F.col("host").isNotNull())
+    per_host = hosted.groupBy("host").agg(
         F.count(F.lit(1)).alias("targets"),
-        F.count("is_crawled").alias("crawled"),
+        F.count(F.when(F.col("is_url") == 1, F.lit(1))).alias("crawled"),
         F.sum("mentions").alias("mentions"),
     )
     return per_host.withColumn("coverage", F.col("crawled") / F.col("targets"))

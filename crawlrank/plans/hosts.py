@@ -34,8 +34,7 @@ def host_pagerank(spark: SparkSession, catalog: str) -> DataFrame:
 
 def host_summary(spark: SparkSession, catalog: str) -> DataFrame:
     """Per host: crawled pages, crawls, and links inside and outside the host."""
-    messages = _messages(spark, catalog)
-    return host_ops.host_summary(messages, _winners(messages))
+    return host_ops.host_summary(msg_ops.latest_messages(_messages(spark, catalog)))
 
 
 def host_rank_totals(spark: SparkSession, catalog: str) -> DataFrame:

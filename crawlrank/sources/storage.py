@@ -60,3 +60,15 @@ def committed(spark: SparkSession, location: str) -> bool:
 def is_file(spark: SparkSession, location: str) -> bool:
     path, fs = _path(spark, location)
     return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isFile())
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as a table in the shared folder and return it read back.
+
+    Used where several branches of one job need the same costly input: the
+    input is computed in one job instead of once per branch.
+    """
+    spark = df.sparkSession
+    location = new_location(spark, job)
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
