@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlrank.schemas import RAW_RECORD
 from crawlrank.sources import storage
 from crawlrank.sources import tables as T
 from crawlrank.sources.store import DocumentStore, LinkTable
@@ -76,7 +77,7 @@ def read_crawl_streams(spark: SparkSession, catalog: str, start_seq: int | None
     query = stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint") \
         .trigger(availableNow=True).start(f"{work}/records")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/records")
+    return spark.read.schema(RAW_RECORD).parquet(f"{work}/records")
 
 
 def stream_source(spark: SparkSession, catalog: str) -> DataFrame:
@@ -85,7 +86,7 @@ def stream_source(spark: SparkSession, catalog: str) -> DataFrame:
     query = crawl_stream(spark, _source(catalog)).writeStream.format("parquet") \
         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start(f"{work}/records")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/records")
+    return spark.read.schema(RAW_RECORD).parquet(f"{work}/records")
 
 
 def crawl_rate_by_hour(spark: SparkSession, catalog: str) -> DataFrame:
@@ -109,6 +110,7 @@ def stream_new_pages(spark: SparkSession, catalog: str) -> DataFrame:
     work = storage.new_location(spark, "stream_new_pages")
     monitors.run_new_pages(crawl_stream(spark, _source(catalog)), f"{work}/pages", f"{work}/checkpoint") \
         .awaitTermination()
-    return spark.read.parquet(f"{work}/pages").select("url", "id", "first_seq", "first_crawl")
+    schema = "url string, id string, first_seq bigint, first_crawl timestamp_ntz"
+    return spark.read.schema(schema).parquet(f"{work}/pages")
 
 

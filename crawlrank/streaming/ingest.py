@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlrank.operators.messages import MESSAGE_COLUMNS, classify_records, latest_documents, message_edges
+from crawlrank.sources import storage
 from crawlrank.sources.store import DocumentStore, LinkTable
 
 # The reference trigger interval of the crawl consumer.
@@ -103,6 +104,12 @@ def drain(source: DataFrame, targets: IngestTargets, checkpoint: str) -> None:
         raise query.exception()
 
 
+BATCH_LOG_SCHEMA = ("batch_id bigint, records bigint, valid bigint, quarantined bigint, links bigint, "
+                    "documents bigint, links_appended boolean, written_at timestamp")
+
+
 def batch_log(spark: SparkSession, location: str) -> DataFrame:
-    """The per-batch summaries an ingest stream wrote."""
+    """The per-batch summaries an ingest stream wrote (none if it ran no batch)."""
+    if not storage.has_data(spark, location):
+        return spark.createDataFrame([], BATCH_LOG_SCHEMA)
     return spark.read.parquet(location).drop("batch")

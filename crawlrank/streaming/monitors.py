@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crawlrank.functions.ids import page_id
 from crawlrank.operators.messages import classify_records, decode_messages
+from crawlrank.sources import storage
 from crawlrank.streaming.first_seen import first_crawl
 
 HOUR = "1 hour"
@@ -37,8 +38,10 @@ def _versioned_sink(updates: DataFrame, location: str, checkpoint: str, availabl
     return writer.start()
 
 
-def _current(spark: SparkSession, location: str, keys: list[str]) -> DataFrame:
-    """Latest emitted row of every key."""
+def _current(spark: SparkSession, location: str, keys: list[str], schema: str) -> DataFrame:
+    """Latest emitted row of every key (none when the stream emitted nothing)."""
+    if not storage.has_data(spark, location):
+        return spark.createDataFrame([], f"{schema}, batch bigint")
     rows = spark.read.parquet(location)
     values = [c for c in rows.columns if c not in keys and c != "batch"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
@@ -65,7 +68,8 @@ def crawl_rate_updates(records: DataFrame, watermark: str | None = None) -> Data
 
 def crawl_rate_report(spark: SparkSession, location: str) -> DataFrame:
     """Per hour: records, valid records and distinct valid urls, from the emitted aggregates."""
-    cur = _current(spark, location, ["window_start", "url"])
+    cur = _current(spark, location, ["window_start", "url"],
+                   "window_start timestamp_ntz, url string, records bigint, valid bigint")
     return cur.groupBy("window_start").agg(
         F.sum("records").alias("records"), F.sum("valid").alias("valid"),
         F.count("url").alias("distinct_urls"))
@@ -93,7 +97,8 @@ def link_activity_updates(records: DataFrame, watermark: str | None = None) -> D
 
 def link_activity_report(spark: SparkSession, location: str) -> DataFrame:
     """Per hour: valid messages, their link elements, and distinct (url, target) pairs."""
-    cur = _current(spark, location, ["window_start", "url", "target"])
+    cur = _current(spark, location, ["window_start", "url", "target"],
+                   "window_start timestamp_ntz, url string, target string, messages bigint, links bigint")
     return cur.groupBy("window_start").agg(
         F.sum("messages").cast("long").alias("messages"), F.sum("links").cast("long").alias("links"),
         F.count("target").alias("distinct_links"))

@@ -64,3 +64,12 @@ def test_new_pages_emitted_once_across_restarts(spark, scratch):
     rows = sorted((r["url"], r["first_seq"], r["first_crawl"]) for r in spark.read.parquet(out).collect())
     assert rows == [("https://a.test/", 1, _ts(10, 5)), ("https://b.test/", 3, _ts(11, 1)),
                     ("https://c.test/", 5, _ts(11, 30))]
+
+
+def test_streams_handle_an_empty_source(spark, scratch):
+    """A source folder with an empty file: every stream output reads back as an empty table."""
+    source, out, checkpoint = (os.path.join(scratch, p) for p in ("source", "out", "checkpoint"))
+    os.makedirs(source, exist_ok=True)
+    pq.write_table(SCHEMA.empty_table(), os.path.join(source, "empty.parquet"))
+    monitors.run_monitor(monitors.crawl_rate_updates(crawl_stream(spark, source)), out, checkpoint).awaitTermination()
+    assert monitors.crawl_rate_report(spark, out).count() == 0
