@@ -82,7 +82,7 @@ class RankingReport:
 
 def _finish(job: str, edges_read: int, ranks: DataFrame, store: DocumentStore | None,
             location: str | None, write: str) -> RankingReport:
-    ranks = ranks.checkpoint()
+    ranks = storage.materialize(ranks, f"{job}-ranks")
     pages = ranks.count()
     written = None
     if store is not None and location is not None:
@@ -242,7 +242,7 @@ def pagerank_fixed(spark: SparkSession, catalog: str, iterations: int = pr.ITERA
 def pagerank_normalized(spark: SparkSession, catalog: str) -> DataFrame:
     """Converged PageRank of the link table rescaled to sum to the number of vertices."""
     ranks = pr.pagerank_converged(T.relationships(spark, catalog), count_copies=True).ranks()
-    return pr.normalize_ranks(ranks.select("id", "pagerank").checkpoint())
+    return pr.normalize_ranks(storage.materialize(ranks.select("id", "pagerank"), "pagerank-normalized"))
 
 
 def converged_rank_trace(spark: SparkSession, catalog: str) -> DataFrame:

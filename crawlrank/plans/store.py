@@ -75,7 +75,7 @@ def documents_replace(
         records = records.where(F.col("seq") >= F.lit(from_seq))
     if to_seq is not None:
         records = records.where(F.col("seq") < F.lit(to_seq))
-    docs = msg_ops.latest_documents(msg_ops.decode_messages(records)).drop("seq").checkpoint()
+    docs = storage.materialize(msg_ops.latest_documents(msg_ops.decode_messages(records)).drop("seq"), "documents")
     base = DocumentStore(base=T.table_path(catalog, T.DOCUMENT_STORE))
     location = storage.new_location(spark, "document_store")
     write_version(doc_ops.replace_documents(base.read(spark), docs, rows=docs.count()), location)
