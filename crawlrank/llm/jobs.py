@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlrank.llm import decontamination, line_windows, mixing, quality, simhash
+from crawlrank.llm import (
+    decontamination,
+    language_model,
+    licences,
+    line_windows,
+    mixing,
+    quality,
+    simhash,
+    toxicity,
+    unit_dedup,
+)
 from crawlrank.sources.tables import read_table
 
 
@@ -31,3 +41,23 @@ def near_duplicates(spark: SparkSession, catalog: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, catalog: str) -> DataFrame:
     """Every document without the line passages that stand earlier in the corpus."""
     return line_windows.drop_copied_lines(read_table(spark, catalog, "documents", ["doc_id", "text"]))
+
+
+def copied_passages(spark: SparkSession, catalog: str) -> DataFrame:
+    """The sentences of every document that stand earlier in the corpus, with their places."""
+    return unit_dedup.copied_units(read_table(spark, catalog, "documents", ["doc_id", "text"])).drop("text_key")
+
+
+def text_probability(spark: SparkSession, catalog: str) -> DataFrame:
+    """How probable every document is under a language model of the corpus."""
+    return language_model.scored_documents(read_table(spark, catalog, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, catalog: str) -> DataFrame:
+    """How likely every document is toxic, and its sentences to blame."""
+    return toxicity.scored_documents(read_table(spark, catalog, "documents"), read_table(spark, catalog, "labels"))
+
+
+def licence_notices(spark: SparkSession, catalog: str) -> DataFrame:
+    """The licences that every document names."""
+    return licences.scan(read_table(spark, catalog, "documents"))
