@@ -33,8 +33,8 @@ SHINGLE_WORDS, DISTANCE = 4, 4
 #: Fingerprints of one group compared in one go; larger groups are split into blocks of this size.
 BLOCK = 2048
 
-#: Cost of one probe (it is shuffled and sorted) against that of checking one candidate.
-PROBE_COST = 4.0
+#: Cost of one probe, which is shuffled and sorted (about 2 microseconds), against that of checking one candidate (about 20 ns).
+PROBE_COST = 100.0
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
