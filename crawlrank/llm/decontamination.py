@@ -31,6 +31,9 @@ SLOP, NEAR_TERMS = 3, 5
 #: Benchmark text searched for at once.  A larger benchmark takes more passes over the documents.
 BLOCK_BYTES = 16 << 20
 
+#: Text indexed at once: all phrases are looked up in each such segment.
+SEGMENT_BYTES = 8 << 20
+
 #: Possible phrase starts checked at once inside a task.
 STARTS_AT_ONCE = 1 << 20
 
@@ -171,11 +174,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = PHRASE_WOR
         phrases = spark.sparkContext.broadcast(Phrases([(r[0], r[1].encode()) for r in block.collect()], width))
         last = i == blocks - 1
         if i == 0:
-            found = with_text_columns(found, _finder(phrases), fields, keep=keep if last else None)
+            found = with_text_columns(found, _finder(phrases), fields, keep=keep if last else None, piece_bytes=SEGMENT_BYTES)
         else:
             extra = [f"{c}_{i}" for c in names]
             more = with_text_columns(found, _finder(phrases), [StructField(c, f.dataType) for c, f in zip(extra, fields)],
-                                     keep=[*columns, *names] if last else None)
+                                     keep=[*columns, *names] if last else None, piece_bytes=SEGMENT_BYTES)
             found = (more.withColumn(matches, F.concat(matches, extra[1]))
                      .withColumn(near, F.array_distinct(F.concat(near, extra[2]))).drop(*extra))
         if not last:

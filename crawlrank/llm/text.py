@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 BLANKS = r"[\x20\x09-\x0D]+"
 
 #: Text handled at once inside a task, so a batch of long documents stays small in memory.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 
 
 def words(text: Column) -> Column:
@@ -38,7 +38,7 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def pieces(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def pieces(batch: pa.RecordBatch, column: str, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of ``batch`` with the UTF-8 bytes of their texts; a null text is empty."""
     texts = batch.column(batch.schema.get_field_index(column)).cast(pa.binary())
     start, held, values = 0, 0, []
@@ -46,7 +46,7 @@ def pieces(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch,
         value = texts[i].as_py() or b""
         values.append(value)
         held += len(value)
-        if held >= PIECE_BYTES:
+        if held >= piece_bytes:
             yield batch.slice(start, i + 1 - start), values
             start, held, values = i + 1, 0, []
     if values:
@@ -54,7 +54,7 @@ def pieces(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch,
 
 
 def with_text_columns(docs: DataFrame, make: Callable[[list[bytes]], list[pa.Array]], fields: list[StructField],
-                      text: str = "text", keep: list[str] | None = None) -> DataFrame:
+                      text: str = "text", keep: list[str] | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with columns that ``make`` computes from slices of the texts, inside the tasks that read them.
 
     ``keep`` names the input columns to return (default: all).  The result
@@ -67,7 +67,7 @@ def with_text_columns(docs: DataFrame, make: Callable[[list[bytes]], list[pa.Arr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in pieces(batch, text):
+            for part, texts in pieces(batch, text, piece_bytes):
                 old = [part.column(part.schema.get_field_index(c)) for c in kept]
                 yield pa.RecordBatch.from_arrays(old + make(texts), names=names)
 
