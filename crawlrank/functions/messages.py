@@ -6,10 +6,11 @@ allowed, nothing after it) whose ``url``, ``title``, ``document`` and
 ``documentType`` are JSON strings and whose ``urls`` is an array of strings.
 Extra fields are ignored.
 
-Spark's ``try_parse_json`` reads the first JSON value and ignores whatever
-follows it, so on its own it would accept ``{...} junk``.  The payload is
-therefore parsed twice, once as the only element of an array and once as the
-only member of an object.  Both parses succeed only when nothing but white
+The parser reads the first JSON value and ignores whatever follows it, so on
+its own it would accept ``{...} junk``.  The payload is therefore parsed twice,
+once as the only element of an array and once as the only member of an object.
+The parser's limits on length and depth are raised as far as they go, so a
+valid message isn't lost because a page, or a field nobody reads, is long.  Both parses succeed only when nothing but white
 space follows the value: trailing text after the first value would have to
 begin with ``]`` for the array and with ``}`` for the object at the same time.
 Both parses run on the JVM inside code generation; no row visits Python.
@@ -28,6 +29,11 @@ NOT_OBJECT = "not_object"
 BAD_FIELD = "bad_field"
 
 
+# Strict JSON without the parser's default limits (20 million characters for a string, 1000 levels and digits).
+JSON_OPTIONS = {"maxStringLen": "2147483647", "maxNestingDepth": "2147483647", "maxNumLen": "2147483647",
+                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def payload_text(value: Column) -> Column:
     """The payload bytes as UTF-8 text, invalid sequences replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
@@ -39,12 +45,12 @@ def parse_payload(text: Column) -> tuple[Column, Column]:
     Returns ``(in_array, in_object)``; both are non-null exactly when the text
     is one JSON value with nothing after it.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    in_array = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), "v variant", JSON_OPTIONS)["v"]
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", JSON_OPTIONS)["v"]
     return in_array, in_object
 
 
-MESSAGE_PATH = "$.v"
+MESSAGE_PATH = "$"
 
 
 def field_kinds(in_object: Column) -> list[Column]:

@@ -55,10 +55,14 @@ def only_invalid(classified: DataFrame, columns: list[str]) -> DataFrame:
     return classified.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(row)).otherwise(F.array())))
 
 
-def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Valid records only, as ``keep`` columns (default ``seq``) plus the five message fields."""
+def decode_messages(records: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Valid records only, as ``keep`` columns (default ``seq``) plus ``fields`` of the message (default all five).
+
+    Name the fields where the messages are shuffled later: the optimizer can't
+    see that a page's body isn't needed.
+    """
     keep = keep or ["seq"]
-    return only_valid(classify_records(records, keep=keep), [*keep, *MESSAGE_COLUMNS])
+    return only_valid(classify_records(records, keep=keep), [*keep, *(fields or MESSAGE_COLUMNS)])
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:

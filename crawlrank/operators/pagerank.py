@@ -46,8 +46,6 @@ MAX_BROADCAST_HUBS = 2_000_000
 # Weighted links per partition of the persisted link table (about 100 MB),
 # when that asks for more partitions than the session's shuffle setting.
 LINKS_PER_PARTITION = 1_000_000
-# Converged PageRank raises instead of returning ranks that have not converged.
-MAX_ROUNDS = 10_000
 
 
 class NotConvergedError(RuntimeError):
@@ -211,7 +209,7 @@ def pagerank_converged(
     *,
     count_copies: bool = True,
     tolerance: float = TOLERANCE,
-    max_rounds: int = MAX_ROUNDS,
+    max_rounds: int | None = None,
     split: int = HUB_SPLIT,
 ) -> ConvergedRun:
     """Converged delta PageRank of every vertex of ``links`` (no rescaling).
@@ -220,7 +218,9 @@ def pagerank_converged(
     passed on, split over the page's out-links and damped by 0.85; a delta at
     or under it still counts for its own page.  A page's rank is the sum of its
     deltas; rank reaching a page without out-links is not passed on.  The run
-    ends when no delta is above the tolerance.
+    ends when no delta is above the tolerance; the total delta shrinks every
+    round, so it does end.  With ``max_rounds`` it fails instead of going on
+    longer.
     """
     matrix = LinkMatrix(links, count_copies=count_copies, split=split)
     rounds = _Rounds(links.sparkSession, "pagerank-converged")
@@ -233,7 +233,7 @@ def pagerank_converged(
         step = 0
         while n_senders > 0:
             step += 1
-            if step > max_rounds:
+            if max_rounds is not None and step > max_rounds:
                 raise NotConvergedError(f"deltas above {tolerance} remain after {max_rounds} rounds")
             senders = delta.where(sending).select(F.col("id").alias("father"), F.col("delta").alias("x"))
             received = matrix.propagate(senders)

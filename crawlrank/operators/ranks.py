@@ -17,27 +17,31 @@ def positive_ranks(rank_runs: DataFrame) -> DataFrame:
     return positive(rank_runs).groupBy("run_id", "id").agg(F.max("pagerank").alias("pagerank"))
 
 
+def _latest(rank_runs: DataFrame) -> DataFrame:
+    """``id, pagerank, run_id, runs``: the positive rank of each page's latest run."""
+    per_run = positive(rank_runs).groupBy("id", "run_id").agg(F.max("pagerank").alias("pagerank"))
+    return per_run.groupBy("id").agg(
+        F.max_by("pagerank", "run_id").alias("pagerank"),
+        F.max("run_id").alias("run_id"),
+        F.count(F.lit(1)).alias("runs"),
+    )
+
+
 def latest_ranks(rank_runs: DataFrame) -> DataFrame:
     """Per page: the positive rank of its latest run, that run and job, and the number of runs.
 
     The aggregates keep only fixed-width buffers (``max_by`` of a double by a
     long), so Spark runs them as hash aggregates that combine on the map side;
-    the job name is attached afterwards from the table of runs, one row per run.
+    the job name is attached afterwards from the table of runs, which has one
+    row per ranking run ever made and is broadcast.
     """
-    ranked = positive(rank_runs)
-    per_run = ranked.groupBy("id", "run_id").agg(F.max("pagerank").alias("pagerank"))
-    latest = per_run.groupBy("id").agg(
-        F.max_by("pagerank", "run_id").alias("pagerank"),
-        F.max("run_id").alias("run_id"),
-        F.count(F.lit(1)).alias("runs"),
-    )
-    jobs = ranked.select("run_id", "job").distinct()
-    return latest.join(jobs, "run_id").select("id", "pagerank", "run_id", "job", "runs")
+    jobs = positive(rank_runs).select("run_id", "job").distinct()
+    return _latest(rank_runs).join(F.broadcast(jobs), "run_id").select("id", "pagerank", "run_id", "job", "runs")
 
 
 def current_ranks(rank_runs: DataFrame) -> DataFrame:
     """``(id, pagerank)``: the latest positive rank of each page."""
-    return latest_ranks(rank_runs).select("id", "pagerank")
+    return _latest(rank_runs).select("id", "pagerank")
 
 
 def ranks_for_documents(ranks: DataFrame, store: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def ranks_for_documents(ranks: DataFrame, store: DataFrame) -> DataFrame:
 
 def ranks_for_sources(ranks: DataFrame, links: DataFrame) -> DataFrame:
     """Ranks of pages that link somewhere (appear as a father)."""
-    return ranks.join(links.select(F.col("father").alias("id")), "id", "left_semi").select("id", "pagerank")
+    return ranks.join(links.select(F.col("father").alias("id")).distinct(), "id", "left_semi").select("id", "pagerank")
 
 
 def rank_drift(rank_runs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from crawlrank.sources import tables as T
 
 
 def _messages(spark: SparkSession, catalog: str) -> DataFrame:
-    return msg_ops.decode_messages(T.crawl_records(spark, catalog, ["seq", "value"]))
+    return msg_ops.decode_messages(T.crawl_records(spark, catalog, ["seq", "value"]), fields=["url", "urls"])
 
 
 def _winners(messages: DataFrame) -> DataFrame:

@@ -73,13 +73,14 @@ def mutual_links(spark: SparkSession, catalog: str) -> DataFrame:
 
 
 def relationships_append(
-    spark: SparkSession, catalog: str, from_seq: int | None = None, to_seq: int | None = None
+    spark: SparkSession, catalog: str, from_seq: int | None = None, to_seq: int | None = None, appended: str | None = None
 ) -> DataFrame:
     """Append the links of a range of crawl records to the relationship table, once per batch.
 
     The range ``from_seq <= seq < to_seq`` (default: all) is the batch.  The
     table is the stored relationships plus a folder of appended batches,
     created on first use; appending a batch that is already there is skipped.
+    ``appended`` names that folder; without it the call starts a new one.
     """
     records = T.crawl_records(spark, catalog, ["seq", "value"])
     if from_seq is not None:
@@ -88,7 +89,7 @@ def relationships_append(
         records = records.where(F.col("seq") < F.lit(to_seq))
     edges = msg_ops.message_edges(msg_ops.decode_messages(records)).select("father", "child")
     table = LinkTable(base=T.table_path(catalog, T.RELATIONSHIPS),
-                      appended=storage.new_location(spark, "relationships-appended"))
+                      appended=appended or storage.new_location(spark, "relationships-appended"))
     table.append(spark, edges, f"{from_seq}-{to_seq}")
     return table.read(spark)
 

@@ -181,16 +181,27 @@ def page_ranks(spark: SparkSession, catalog: str) -> DataFrame:
 def top_ranked_pages(spark: SparkSession, catalog: str, limit: int = 100) -> DataFrame:
     """The highest-ranked crawled pages after ranking from the store, with url and title.
 
-    Ranks equal to about ten decimals are ordered by id, so pages whose ranks
-    differ only by rounding keep a stable order.
+    Ranks within 1e-12 of each other, relatively, are ordered by id, so pages
+    whose ranks differ only by rounding keep a stable order.
     """
     ranks = _run_documents(spark, catalog).ranks
     pages = T.document_store(spark, catalog, ["id", "url", "title"]).where(F.col("url").isNotNull())
-    key = [F.desc(F.round("pagerank", 10)), F.asc("id")]
-    top = ranks.join(pages, "id").orderBy(*key).limit(limit)
-    # At most ``limit`` rows reach this window.
-    position = F.row_number().over(Window.orderBy(*key)).cast("int")
-    return top.select(position.alias("position"), "id", "url", "title", "pagerank")
+    return highest(storage.materialize(ranks.join(pages, "id"), "ranked-pages"), limit)
+
+
+def highest(ranked: DataFrame, limit: int, tolerance: float = 1e-12) -> DataFrame:
+    """The ``limit`` highest rows by ``pagerank`` with their ``position``, ties within the tolerance by ``id``."""
+    last = ranked.orderBy(F.desc("pagerank")).limit(limit).agg(F.min("pagerank")).first()[0] or 0.0
+    above = ranked.where(F.col("pagerank") > last * (1 + tolerance))
+    level = ranked.where(F.col("pagerank").between(last * (1 - tolerance), last * (1 + tolerance))).orderBy("id").limit(limit)
+    # At most twice ``limit`` rows reach these windows.
+    order = Window.orderBy(F.desc("pagerank"), "id")
+    before = F.lag("pagerank").over(order)
+    grouped = above.unionByName(level).withColumn("_before", before).withColumn(
+        "_step", F.when(F.col("_before") - F.col("pagerank") > tolerance * F.col("_before"), 1).otherwise(0)).withColumn(
+        "_group", F.sum("_step").over(order))
+    position = F.row_number().over(Window.orderBy("_group", "id")).cast("int")
+    return grouped.select(position.alias("position"), "id", "url", "title", "pagerank").where(F.col("position") <= limit)
 
 
 def rank_run_stats(spark: SparkSession, catalog: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Streaming jobs over the crawl record table: ingest, stream reads and monitors.
 
 Each job runs its stream until the table is drained (``availableNow``) with
-a checkpoint in a fresh folder under the session's checkpoint folder, then
-returns what the stream wrote, read back as a batch DataFrame.
+a checkpoint, then returns what the stream wrote, read back as a batch
+DataFrame.  ``work`` names the folder for the checkpoint and the output: a job
+that is run again on the same folder goes on where it stopped.  By default
+each call starts afresh in a new folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -30,17 +32,17 @@ def _targets(spark: SparkSession, catalog: str, work: str, with_links: bool) ->
                                 batch_log=f"{work}/batches", name="ingest")
 
 
-def ingest_documents(spark: SparkSession, catalog: str) -> DataFrame:
+def ingest_documents(spark: SparkSession, catalog: str, work: str | None = None) -> DataFrame:
     """Drain the crawl stream into the document store; returns the resulting store."""
-    work = storage.new_location(spark, "ingest_documents")
+    work = work or storage.new_location(spark, "ingest_documents")
     targets = _targets(spark, catalog, work, with_links=False)
     ingest.drain(crawl_stream(spark, _source(catalog)), targets, f"{work}/checkpoint")
     return targets.store.read(spark)
 
 
-def ingest_with_relationships(spark: SparkSession, catalog: str) -> DataFrame:
+def ingest_with_relationships(spark: SparkSession, catalog: str, work: str | None = None) -> DataFrame:
     """Drain the crawl stream, appending links before replacing documents; returns the link table."""
-    work = storage.new_location(spark, "ingest_with_relationships")
+    work = work or storage.new_location(spark, "ingest_with_relationships")
     targets = _targets(spark, catalog, work, with_links=True)
     ingest.drain(crawl_stream(spark, _source(catalog)), targets, f"{work}/checkpoint")
     return targets.links.read(spark)
@@ -89,28 +91,25 @@ def stream_source(spark: SparkSession, catalog: str) -> DataFrame:
     return spark.read.schema(RAW_RECORD).parquet(f"{work}/records")
 
 
-def crawl_rate_by_hour(spark: SparkSession, catalog: str) -> DataFrame:
+def crawl_rate_by_hour(spark: SparkSession, catalog: str, work: str | None = None) -> DataFrame:
     """Per hour of crawl time: records, valid records and distinct valid urls, from a stream."""
-    work = storage.new_location(spark, "crawl_rate_by_hour")
+    work = work or storage.new_location(spark, "crawl_rate_by_hour")
     updates = monitors.crawl_rate_updates(crawl_stream(spark, _source(catalog)))
     monitors.run_monitor(updates, f"{work}/updates", f"{work}/checkpoint").awaitTermination()
     return monitors.crawl_rate_report(spark, f"{work}/updates")
 
 
-def hourly_link_activity(spark: SparkSession, catalog: str) -> DataFrame:
+def hourly_link_activity(spark: SparkSession, catalog: str, work: str | None = None) -> DataFrame:
     """Per hour of crawl time: valid messages, links and distinct page-to-page links, from a stream."""
-    work = storage.new_location(spark, "hourly_link_activity")
+    work = work or storage.new_location(spark, "hourly_link_activity")
     updates = monitors.link_activity_updates(crawl_stream(spark, _source(catalog)))
     monitors.run_monitor(updates, f"{work}/updates", f"{work}/checkpoint").awaitTermination()
     return monitors.link_activity_report(spark, f"{work}/updates")
 
 
-def stream_new_pages(spark: SparkSession, catalog: str) -> DataFrame:
+def stream_new_pages(spark: SparkSession, catalog: str, work: str | None = None) -> DataFrame:
     """The first valid crawl of every url, each emitted once by a stream."""
-    work = storage.new_location(spark, "stream_new_pages")
+    work = work or storage.new_location(spark, "stream_new_pages")
     monitors.run_new_pages(crawl_stream(spark, _source(catalog)), f"{work}/pages", f"{work}/checkpoint") \
         .awaitTermination()
-    schema = "url string, id string, first_seq bigint, first_crawl timestamp_ntz"
-    return spark.read.schema(schema).parquet(f"{work}/pages")
-
-
+    return spark.read.schema(monitors.NEW_PAGES).parquet(f"{work}/pages").select("url", "id", "first_seq", "first_crawl")

@@ -32,7 +32,7 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parsing crawl payloads is CPU-heavy.  A table stored as a few large
     row groups would otherwise be parsed by a few tasks while the other cores
-    wait.  A large table already has many splits and is left as it is.
+    wait.  It moves every payload once, which only pays for small tables.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -40,10 +40,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def crawl_records(spark: SparkSession, catalog: str, columns: list[str] | None = None) -> DataFrame:
-    """The raw crawl records; spread over the cores when the payload is read."""
+def crawl_records(spark: SparkSession, catalog: str, columns: list[str] | None = None, spread_out: bool = False) -> DataFrame:
+    """The raw crawl records; with ``spread_out`` they are dealt to all cores first (see ``spread``)."""
     df = read_table(spark, catalog, CRAWL_RECORDS, columns)
-    return spread(df) if "value" in df.columns else df
+    return spread(df) if spread_out else df
 
 
 def document_store(spark: SparkSession, catalog: str, columns: list[str] | None = None) -> DataFrame:

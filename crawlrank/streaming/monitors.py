@@ -8,8 +8,8 @@ its row from the latest batch, and the hourly report rolls those up.  The
 state, the emitted batches and the source offsets all live under the
 checkpoint, so a restart neither loses nor double counts a record.
 
-New pages are found with a per-url state that remembers whether the url was
-already emitted, so each url is emitted once across restarts.
+New pages are found by comparing each batch with the urls that earlier batches
+have written, so each url is emitted once across restarts.
 """
 
 from __future__ import annotations
@@ -17,12 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crawlrank.functions.ids import page_id
 from crawlrank.operators.messages import classify_records, decode_messages
 from crawlrank.sources import storage
-from crawlrank.streaming.first_seen import first_crawl
 
 HOUR = "1 hour"
 
@@ -109,23 +107,27 @@ def run_monitor(updates: DataFrame, location: str, checkpoint: str, *, available
     return _versioned_sink(updates, location, checkpoint, available_now)
 
 
+NEW_PAGES = "url string, id string, first_seq bigint, first_crawl timestamp_ntz"
 
 
-def new_pages(records: DataFrame) -> DataFrame:
-    """Streaming feed of the first valid crawl of each url, emitted once per url."""
-    valid = decode_messages(records, keep=["seq", "crawl_ts"])
-    firsts = valid.select("url", "seq", "crawl_ts").groupBy("url").applyInPandasWithState(
-        first_crawl,
-        outputStructType="url string, first_seq bigint, first_crawl timestamp_ntz",
-        stateStructType="emitted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return firsts.select("url", page_id("url").alias("id"), "first_seq", "first_crawl")
+def run_new_pages(records: DataFrame, location: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Write the first valid crawl of each url to ``location/batch=N``, each url once.
 
+    A batch keeps the lowest ``seq`` per url, combined within tasks first, and
+    drops urls that an earlier batch has written.  A batch that is run again
+    after a stop replaces its own folder.
+    """
+    spark = records.sparkSession
 
-def run_new_pages(records: DataFrame, location: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    writer = new_pages(records).writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", checkpoint)
+    def write(df: DataFrame, batch_id: int) -> None:
+        firsts = (df.groupBy("url").agg(F.min_by("crawl_ts", "seq").alias("first_crawl"), F.min("seq").alias("first_seq"))
+                  .select("url", page_id("url").alias("id"), "first_seq", "first_crawl"))
+        if storage.has_data(spark, location):
+            known = spark.read.schema(f"{NEW_PAGES}, batch bigint").parquet(location).where(F.col("batch") < batch_id)
+            firsts = firsts.join(known.select("url"), "url", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{location}/batch={batch_id}")
+
+    valid = decode_messages(records, keep=["seq", "crawl_ts"], fields=["url"])
+    writer = valid.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(location)
+    return writer.start()

@@ -6,6 +6,7 @@ All payloads, URLs and documents here are made up for the tests.
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 import helpers
 from crawlrank.operators import messages as ops
@@ -128,3 +129,17 @@ def test_edge_list_round_trip(spark, scratch):
     el.write_edge_list(links, path)
     back = sorted(tuple(r) for r in el.scan_edge_list(el.read_edge_list(spark, path)).collect())
     assert back == [("a", "b"), ("a", "b"), ("c", "c")]
+
+
+def _message(**changes):
+    """A made-up crawl message for the test, with some fields changed or added."""
+    return json.dumps({"url": "https://a.test/", "title": "t", "document": "d", "documentType": "html", "urls": []} | changes)
+
+
+def test_long_values_do_not_invalidate_a_message(spark):
+    nested = _message()[:-1] + ', "extra": ' + "[" * 1100 + "]" * 1100 + "}"
+    long_number = _message()[:-1] + ', "extra": ' + "1" * 1200 + "}"
+    payloads = [_message(document="x" * 21_000_000), nested, long_number]
+    records = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "seq long, value binary")
+    found = ops.decode_messages(records).select("seq", F.length("document").alias("n")).collect()
+    assert sorted((r["seq"], r["n"]) for r in found) == [(0, 21_000_000), (1, 1), (2, 1)]
