@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlrank.llm.text import free_name, let
+from crawlrank.llm.text import free_name, hashed, let
 from crawlrank.sources.storage import materialize
 
 #: Lines per window.
@@ -75,7 +75,7 @@ def drop_copied_lines(docs: DataFrame, size: int = LINES, least_chars: int = LEA
             begins, ends, lambda b, e: F.slice(lines, b + 1, F.greatest(e - b, F.lit(0))))), "\n")
 
     text = F.when(copies[starts].isNull(), docs["text"]).otherwise(let(_lines(docs["text"]), kept))
-    return docs.join(copies, on, "left").select(
+    return docs.join(hashed(copies), on, "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns], _runs(copies[starts], size).alias(removed))
 
 

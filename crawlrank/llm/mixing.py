@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlrank.llm.text import free_name, words
+from crawlrank.llm.text import free_name, hashed, words
 from crawlrank.sources.storage import materialize
 
 #: Weights dealt to the sources in order of their names, repeating.
@@ -154,4 +154,4 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """The documents that the mix takes, with ``taken``: how many of their words, repeats counted."""
     doc_id, taken = free_name(docs, "mixed_id"), free_name(docs, "taken")
     chosen = materialize(mix(docs, **settings).where("taken > 0").groupBy("doc_id").agg(F.sum("taken").alias("taken")), "mix").toDF(doc_id, taken)
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen[doc_id])).drop(doc_id)
+    return docs.join(hashed(chosen), docs["doc_id"].eqNullSafe(chosen[doc_id])).drop(doc_id)

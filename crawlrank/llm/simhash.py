@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from crawlrank.llm.components import connected_components
-from crawlrank.llm.text import free_name, with_text_columns
+from crawlrank.llm.text import free_name, hashed, with_text_columns
 from crawlrank.sources.storage import materialize
 
 BITS, SEED = 64, 42
@@ -266,4 +266,4 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: in
     doomed = (near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id").distinct())
     name = free_name(docs, "duplicate_id")
     doomed = materialize(doomed, "duplicate-ids").toDF(name)
-    return docs.join(doomed, docs["doc_id"] == doomed[name], "left_anti")
+    return docs.join(hashed(doomed), docs["doc_id"] == doomed[name], "left_anti")

@@ -30,6 +30,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def hashed(small: DataFrame) -> DataFrame:
+    """``small`` for a join with a table of texts: both are shuffled by key, but the texts are never sorted."""
+    return small.hint("shuffle_hash")
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or a variant of it that no column of ``df`` has."""
     taken = {c.lower() for c in df.columns}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from crawlrank.llm.text import free_name, with_text_columns
+from crawlrank.llm.text import free_name, hashed, with_text_columns
 from crawlrank.sources.storage import materialize
 
 SENTENCES = r"[^.!?\n]+[.!?]*"
@@ -100,6 +100,6 @@ def drop_copied_units(docs: DataFrame, unit: str = SENTENCES, least_words: int =
     ends = F.concat(copies[spans]["start"], F.array(F.length(docs["text"])))
     kept = F.array_join(F.zip_with(begins, ends, lambda b, e: F.substring(docs["text"], b + 1, e - b)), "")
     text = F.when(copies[spans].isNull(), docs["text"]).otherwise(kept)
-    return docs.join(copies, on, "left").select(
+    return docs.join(hashed(copies), on, "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns],
         F.coalesce(copies[spans], F.array().cast("array<struct<start:int,end:int>>")).alias(removed))
