@@ -189,11 +189,12 @@ def keep_good(docs: DataFrame) -> DataFrame:
     The measures are computed a second time while filtering: that costs less
     than moving every text through a join with the verdicts.
     """
-    measured = docs.select(F.col("lang").cast("string"), F.col("source").cast("string"), measures(F.col("text")).alias("m"))
+    measured = materialize(docs.select(F.col("lang").cast("string"), F.col("source").cast("string"),
+                                       measures(F.col("text")).alias("m")), "quality-measures")
     limits = materialize(fences(sketches(measured)), "quality-fences")
-    held, lang, source, fence = (free_name(docs, x) for x in ("m", "fence_lang", "fence_source", "fence"))
+    lang, source, fence = (free_name(docs, x) for x in ("fence_lang", "fence_source", "fence"))
     limits = limits.toDF(lang, source, fence)
     on = docs["lang"].cast("string").eqNullSafe(limits[lang]) & docs["source"].cast("string").eqNullSafe(limits[source])
-    return (docs.join(limits, on, "left").withColumn(held, measures(docs["text"]))
-            .where(~base_failed(F.col(held)) & _within(F.col(held), F.col(fence)))
-            .select(*[docs[c] for c in docs.columns]))
+    # Bound by let: a filter over a column of measures would compute them again for every comparison.
+    good = let(measures(docs["text"]), lambda m: ~base_failed(m) & _within(m, F.col(fence)))
+    return docs.join(limits, on, "left").where(good).select(*[docs[c] for c in docs.columns])
