@@ -60,6 +60,22 @@ def merge_ranks(store: DataFrame, ranks: DataFrame) -> DataFrame:
     return merged.select(*cols)
 
 
+def compare_stores(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per id in either store: ``first_md5`` and ``second_md5`` of the document, and whether any column ``differs``.
+
+    Only digests are shuffled.  An id that repeats differs unless both stores hold the same rows for it.
+    """
+    def digests(store: DataFrame, sign: int) -> DataFrame:
+        row = F.xxhash64(F.to_json(F.struct(*DOCUMENT_COLUMNS))).cast("decimal(20,0)")
+        return _conform(store).select("id", F.lit(sign).alias("sign"), F.md5("document").alias("md5"), (row * sign).alias("row"))
+
+    both = digests(first, 1).unionByName(digests(second, -1))
+    return both.groupBy("id").agg(
+        F.min(F.when(F.col("sign") == 1, F.col("md5"))).alias("first_md5"),
+        F.min(F.when(F.col("sign") == -1, F.col("md5"))).alias("second_md5"),
+        (F.sum("row") != 0).alias("differs"))
+
+
 def replace_with_stubs(store: DataFrame, ranks: DataFrame, *, rows: int | None = None) -> DataFrame:
     """Store after replacing each ranked id's row by a bare ``(id, pagerank)`` stub."""
     stubs = _conform(ranks.select("id", "pagerank"))

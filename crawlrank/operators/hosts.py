@@ -48,17 +48,22 @@ def host_summary(winners: DataFrame) -> DataFrame:
 
 
 def host_rank_totals(ranks: DataFrame, store: DataFrame) -> DataFrame:
-    """Per host of ranked crawled pages: count, sum and max of ranks, and the top page's id."""
+    """Per host of ranked crawled pages: count, sum and max of ranks, and the top page's id.
+
+    Ranks that differ only by rounding (1e-12 of the largest) tie, and the
+    smallest id wins, so reruns name the same page.  ``ranks`` is read twice.
+    """
     pages = store.where(F.col("url").isNotNull()).select("id", host_of(F.col("url")).alias("host"))
     ranked = pages.where(F.col("host").isNotNull()).join(ranks.select("id", "pagerank"), "id")
-    # The top page has the largest rank; among equal ranks the smallest id wins.
-    top_key = F.struct((-F.col("pagerank")).alias("r"), F.col("id").alias("i"))
-    return ranked.groupBy("host").agg(
+    totals = ranked.groupBy("host").agg(
         F.count(F.lit(1)).alias("ranked_pages"),
         F.sum("pagerank").alias("rank_sum"),
         F.max("pagerank").alias("max_rank"),
-        F.min_by("id", top_key).alias("top_id"),
     )
+    top = (ranked.join(totals.select("host", "max_rank"), "host")
+           .where(F.col("pagerank") >= F.col("max_rank") * (1 - 1e-12))
+           .groupBy("host").agg(F.min("id").alias("top_id")))
+    return totals.join(top, "host")
 
 
 def host_crawl_coverage(messages: DataFrame) -> DataFrame:

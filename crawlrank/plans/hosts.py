@@ -9,6 +9,7 @@ from crawlrank.operators import hosts as host_ops
 from crawlrank.operators import messages as msg_ops
 from crawlrank.operators import pagerank as pr
 from crawlrank.plans.ranking import documents_ranking
+from crawlrank.sources import storage
 from crawlrank.sources import tables as T
 
 
@@ -40,7 +41,7 @@ def host_summary(spark: SparkSession, catalog: str) -> DataFrame:
 def host_rank_totals(spark: SparkSession, catalog: str) -> DataFrame:
     """Sum, maximum and top page of ranks per host after ranking from the store."""
     store = T.document_store(spark, catalog, ["id", "url", "children"])
-    ranks = documents_ranking(store.select("id", "children"))
+    ranks = storage.materialize(documents_ranking(store.select("id", "children")), "ranks")
     return host_ops.host_rank_totals(ranks, store)
 
 

@@ -10,7 +10,9 @@ each call starts afresh in a new folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crawlrank.operators.documents import compare_stores
 from crawlrank.schemas import RAW_RECORD
 from crawlrank.sources import storage
 from crawlrank.sources import tables as T
@@ -48,6 +50,38 @@ def ingest_with_relationships(spark: SparkSession, catalog: str, work: str | Non
     return targets.links.read(spark)
 
 
+def store_compaction(spark: SparkSession, catalog: str) -> DataFrame:
+    """Fold the documents that ingest added in two batches into a new base version of the store; returns its rows."""
+    work = storage.new_location(spark, "store_compaction")
+    targets = _targets(spark, catalog, work, with_links=False)
+    records = T.crawl_records(spark, catalog)
+    half = F.pmod(F.coalesce("seq", F.lit(0)), F.lit(2))
+    for batch in (0, 1):
+        ingest.ingest_batch(records.where(half == batch), batch, targets)
+    return targets.store.compact(spark, f"{work}/document-store").read(spark)
+
+
+def ingest_restart_check(spark: SparkSession, catalog: str) -> DataFrame:
+    """Does ingest survive a stop?  Per id, the store of a stopped and resumed run against that of an unbroken run."""
+    work = storage.new_location(spark, "ingest_restart_check")
+    source = _source(catalog)
+    files = len(spark.read.parquet(source).inputFiles())
+    if files < 2:  # a single file can't be stopped in the middle
+        source, files = f"{work}/records", 4
+        T.crawl_records(spark, catalog).repartition(files).write.parquet(source)
+
+    def stream() -> DataFrame:
+        return crawl_stream(spark, source, max_files_per_trigger=-(-files // 4))
+
+    resumed = _targets(spark, catalog, f"{work}/resumed", with_links=False)
+    ingest.drain_until_stopped(stream(), resumed, f"{work}/resumed/checkpoint", batches=1)
+    ingest.drain(stream(), resumed, f"{work}/resumed/checkpoint")
+    unbroken = _targets(spark, catalog, f"{work}/uninterrupted", with_links=False)
+    ingest.drain(stream(), unbroken, f"{work}/uninterrupted/checkpoint")
+    return compare_stores(resumed.store.read(spark), unbroken.store.read(spark)).select(
+        "id", F.col("first_md5").alias("resumed_md5"), F.col("second_md5").alias("uninterrupted_md5"), "differs")
+
+
 def stream_batches(spark: SparkSession, catalog: str, interval: str = ingest.BATCH_INTERVAL) -> DataFrame:
     """Run ingest as a two-second micro-batch loop until the table is consumed, then stop.
 

@@ -23,11 +23,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.operators.documents import BROADCAST_ROWS, _conform
+from crawlrank.operators.documents import BROADCAST_ROWS, _conform, compare_stores
 from crawlrank.schemas import DOCUMENT, DOCUMENT_COLUMNS, LINK
 from crawlrank.sources import storage
 
 
+class CompactionError(RuntimeError):
+    """A compacted store doesn't hold the rows that readers saw before."""
+
+
 def write_version(df: DataFrame, location: str) -> None:
     """Write a complete table to a new location; fails if something is already there."""
     df.write.mode("errorifexists").parquet(location)
@@ -80,9 +84,17 @@ class DocumentStore:
         rows.write.mode("overwrite").parquet(f"{self.updates}/batch={batch_id}")
 
     def compact(self, spark: SparkSession, location: str) -> "DocumentStore":
-        """Write the current store as a new base version with no updates."""
+        """Write the current store as a new base version, with an updates folder of its own for later ingests.
+
+        All rows are compared with what readers saw before; on a difference
+        this fails, and the present version stays in use.
+        """
         write_version(self.read(spark), location)
-        return DocumentStore(base=location)
+        compacted = DocumentStore(base=location, updates=f"{location}-updates")
+        different = compare_stores(self.read(spark), compacted.read(spark)).where("differs").count()
+        if different:
+            raise CompactionError(f"{different} documents differ in {location}")
+        return compacted
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,6 +105,29 @@ def drain(source: DataFrame, targets: IngestTargets, checkpoint: str) -> None:
         raise query.exception()
 
 
+def drain_until_stopped(source: DataFrame, targets: IngestTargets, checkpoint: str, batches: int) -> bool:
+    """Ingest the first ``batches`` batches, then fail as a lost job would: the next one has begun and isn't written.
+
+    Returns False when the source held no further batch, so nothing was stopped.
+    """
+    stopped = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id >= batches:
+            stopped.append(batch_id)
+            raise InterruptedError(f"stopped before batch {batch_id}")
+        ingest_batch(batch, batch_id, targets)
+
+    query = (source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if not stopped:
+            raise
+    return bool(stopped)
+
+
 BATCH_LOG_SCHEMA = ("batch_id bigint, records bigint, valid bigint, quarantined bigint, links bigint, "
                     "documents bigint, links_appended boolean, written_at timestamp")
 

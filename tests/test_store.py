@@ -6,10 +6,14 @@ Every record and document here is made up for the tests.
 import json
 import os
 
+import pytest
+
+from pyspark.sql import functions as F
 
 import helpers
 from crawlrank.operators import documents as doc_ops
 from crawlrank.operators import links as link_ops
+from crawlrank.plans import streams
 from crawlrank.schemas import DOCUMENT, RAW_RECORD
 from crawlrank.sources.store import DocumentStore, LinkTable, write_version
 from crawlrank.streaming import ingest
@@ -165,3 +169,51 @@ def test_write_sequence(spark, scratch):
     assert sorted(tuple(r) for r in targets.links.read(spark).collect()) == sorted([(a, b), (a, b), (a, c)])
     rebuilt = link_ops.current_links(targets2.store.read(spark, ["id", "children"]))
     assert sorted(tuple(r) for r in rebuilt.collect()) == [(a, c)]
+
+
+def test_compare_stores_finds_every_difference(spark):
+    same, changed, nulls = _doc("a", "u-a", 0.1, ["b"]), _doc("b", "u-b"), ("n", None, "x", None, None, None, None, None)
+    first = spark.createDataFrame([same, changed, nulls, _doc("c", "u-c")], DOCUMENT)
+    second = spark.createDataFrame([same, _doc("b", "u-b", children=["a"]), ("n", None, None, "x", None, None, None, None),
+                                    _doc("d", "u-d")], DOCUMENT)
+    d = helpers.md5_hex("d")
+    assert _rows(doc_ops.compare_stores(first, second).select("id", "differs", F.coalesce("first_md5", F.lit("")),
+                                                               F.coalesce("second_md5", F.lit("")))) == [
+        ("a", False, d, d), ("b", True, d, d), ("c", True, d, ""), ("d", True, "", d), ("n", True, "", "")]
+
+
+def test_compaction_folds_updates_into_a_new_base(spark, scratch):
+    base = os.path.join(scratch, "base")
+    write_version(spark.createDataFrame([_doc("a", "u-old", 0.4), _doc("b", "u-b", 0.3)], DOCUMENT), base)
+    store = DocumentStore(base=base, updates=os.path.join(scratch, "updates"))
+    store.append_batch(spark, spark.createDataFrame([(9,) + _doc("a", "u-a")], "seq long, " + DOCUMENT.simpleString()[7:-1]), "1")
+    before = store.read(spark).collect()
+    compacted = store.compact(spark, os.path.join(scratch, "compacted"))
+    assert sorted(compacted.read(spark).collect()) == sorted(spark.read.parquet(compacted.base).collect()) == sorted(before)
+    assert {r["id"]: r["url"] for r in before} == {"a": "u-a", "b": "u-b"}
+
+
+def test_compaction_job_keeps_the_rows_of_ingest(spark, sf001):
+    compacted = streams.store_compaction(spark, sf001)
+    different = doc_ops.compare_stores(compacted, streams.ingest_documents(spark, sf001)).where("differs")
+    assert compacted.count() > 0 and different.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ingest_survives_a_stop(spark, request, folder):
+    found = streams.ingest_restart_check(spark, request.getfixturevalue(folder)).collect()
+    assert found and not any(r["differs"] for r in found)
+    assert len({r["id"] for r in found}) == len(found)
+
+
+def test_a_stopped_stream_leaves_later_batches_unwritten(spark, scratch):
+    source = os.path.join(scratch, "source")
+    for i in range(3):
+        _write_source(spark, source, f"part{i}", [_record(i, _msg(f"https://x.test/{i}", []))])
+    targets = ingest.IngestTargets(store=DocumentStore(base=None, updates=os.path.join(scratch, "updates")),
+                                   quarantine=os.path.join(scratch, "quarantine"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+    assert ingest.drain_until_stopped(crawl_stream(spark, source, max_files_per_trigger=1), targets, checkpoint, batches=1)
+    assert targets.store.read(spark).count() == 1
+    ingest.drain(crawl_stream(spark, source, max_files_per_trigger=1), targets, checkpoint)
+    assert targets.store.read(spark).count() == 3
