@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from crawlrank.llm.text import with_text_columns
+from crawlrank.sources.storage import materialize
 
 #: Labelled documents of each class to learn from, at most, and the longest one used for it, in bytes.
 TRAINING_DOCUMENTS, TRAINING_BYTES = 6000, 50_000
@@ -184,8 +185,11 @@ def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     out: their labels are never seen, so they measure the accuracy.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    known = labels.where(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train(docs.select("doc_id", "text").join(known, "doc_id"))
+    known = labels.where(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+    # Picked before the texts are read: at most this many ids a class, so they fit in every task and no text is shuffled for the join.
+    picked = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for label in (0, 1)]
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    model = train(materialize(sample, "toxicity-sample"))
     return score(docs, model, keep=["doc_id"]).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "sentences")
