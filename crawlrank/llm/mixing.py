@@ -27,8 +27,8 @@ SHARE, MOST_EPOCHS = 1.5, 2
 
 BLOCK_WORDS = 1024
 
-#: Parts into which a source's documents, and the slots, are split so that no running sum needs one task.
-BUCKETS = 256
+#: Parts into which a source's documents, and the slots, are split so that no running sum needs one task: 2 to the power of this.
+BUCKET_BITS = 14
 
 GOLDEN = 0.6180339887498949
 
@@ -104,7 +104,7 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     numbers = F.array(*[F.lit(n) for _, n in edges]) if edges else F.array(F.lit(0))
     dealt = (spark.range(slots).withColumn("point", point)
              .withColumn("source_no", F.get(numbers, F.size(F.filter(steps, lambda x: x <= F.col("point"))))))
-    ranked = _running(dealt.select("id", "source_no"), "source_no", F.floor(F.col("id") * BUCKETS / max(slots, 1)), ["id"], F.lit(1), "turn")
+    ranked = _running(dealt.select("id", "source_no"), "source_no", F.floor(F.col("id") * (1 << BUCKET_BITS) / max(slots, 1)), ["id"], F.lit(1), "turn")
     given = ranked.groupBy("source_no").agg(F.count("*").alias("given"))
     missing = (plan.join(given, "source_no", "left").withColumn("given", F.coalesce("given", F.lit(0)))
                .where("given < due").select((F.lit(slots) + F.col("source_no")).alias("id"), "source_no",
@@ -134,7 +134,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     named = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     named = named.withColumn("order", F.xxhash64("doc_id"))
     laid = _running(named.select("doc_id", "source_no", "size", "order"), "source_no",
-                    F.shiftrightunsigned(F.col("order").bitwiseXOR(F.lit(-1 << 63)), 56), [F.col("order"), "doc_id"], F.col("size"), "start")
+                    F.shiftrightunsigned(F.col("order").bitwiseXOR(F.lit(-1 << 63)), 64 - BUCKET_BITS), [F.col("order"), "doc_id"], F.col("size"), "start")
     parts = (laid.where("size > 0")
              .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words),
                                                        F.floor((F.col("start") + F.col("size") - 1) / block_words))))
