@@ -107,7 +107,8 @@ def plan_search(n: int, pairs: np.ndarray, distance: int = DISTANCE) -> list[tup
     of its bits, plus the expected candidates: pairs of fingerprints that
     differ in at most t of its bits, from how often each bit is set.
     """
-    p = pairs.diagonal() / max(n, 1)
+    n = max(n, 1)  # without fingerprints every plan would cost nothing, and the first one has the most probes
+    p = pairs.diagonal() / n
     differs = np.clip(2 * p * (1 - p), 1e-6, 0.5)
     best: tuple[float, list[tuple[list[int], int]]] = (float("inf"), [])
     for parts in range(1, distance + 2):
