@@ -144,7 +144,7 @@ def train(docs: DataFrame, vocabulary) -> np.ndarray:
     What reaches the driver has the size of the weights, however large the corpus.
     """
     start = np.zeros((FEATURE_ROWS + 1, CLASSES), dtype=np.float32)
-    start[-1] = np.log(np.maximum(vocabulary.value.mass, 0.5) / vocabulary.value.mass.sum())
+    start[-1] = np.log(np.maximum(vocabulary.value.mass, 0.5) / max(vocabulary.value.mass.sum(), 0.5))
     for k in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(start)
 
