@@ -14,9 +14,15 @@ row count, checked first, is small; otherwise both sides are shuffled on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlrank.functions.ids import page_id
+from crawlrank.functions.text import summary
 from crawlrank.schemas import DOCUMENT, DOCUMENT_COLUMNS
 
 # New-row tables up to this many rows are broadcast to the store's tasks.
@@ -80,3 +86,39 @@ def replace_with_stubs(store: DataFrame, ranks: DataFrame, *, rows: int | None =
     """Store after replacing each ranked id's row by a bare ``(id, pagerank)`` stub."""
     stubs = _conform(ranks.select("id", "pagerank"))
     return replace_documents(store, stubs, rows=rows)
+
+
+def rule_breaks(store: DataFrame) -> DataFrame:
+    """``id`` and, for each rule by which ingest and ranking write documents, whether the row breaks it (null: doesn't apply).
+
+    Rows with a url are documents, the others stubs that hold only a rank.
+    """
+    page, stub = F.col("url").isNotNull(), F.col("url").isNull()
+    fields = ["title", "summary", "documentType", "document"]
+    not_an_id = F.exists("children", lambda c: ~F.coalesce(c.rlike(r"\A[0-9a-f]{32}\z"), F.lit(False)))
+    rank = F.col("pagerank")
+    return store.select(
+        "id",
+        F.when(page, ~F.col("id").eqNullSafe(page_id("url"))).alias("breaks_id"),
+        F.when(page, reduce(or_, [F.col(c).isNull() for c in fields])).alias("breaks_fields"),
+        F.when(page & F.col("document").isNotNull(), ~F.col("summary").eqNullSafe(summary("document"))).alias("breaks_summary"),
+        F.when(page & F.col("children").isNotNull(), not_an_id).alias("breaks_children"),
+        (~F.coalesce((rank >= 0) & (rank < float("inf")), F.lit(False))).alias("breaks_pagerank"),
+        F.when(stub, reduce(or_, [F.col(c).isNotNull() for c in [*fields, "children"]])).alias("breaks_stub"))
+
+
+def _by_rule(breaks: DataFrame, value: Callable[[str], Column]) -> Column:
+    return F.array(*[value(c) for c in breaks.columns if c != "id"])
+
+
+def broken_rules(breaks: DataFrame) -> DataFrame:
+    """``id`` and ``rule`` of every rule that a row of ``rule_breaks`` breaks."""
+    named = _by_rule(breaks, lambda c: F.when(F.col(c), c.removeprefix("breaks_")))
+    return breaks.select("id", F.explode(F.array_compact(named)).alias("rule"))
+
+
+def rule_counts(breaks: DataFrame) -> DataFrame:
+    """Per rule, the rows it applies to and those that break it; rules without rows count 0."""
+    counts = _by_rule(breaks, lambda c: F.struct(F.lit(c.removeprefix("breaks_")).alias("rule"), F.count(c).alias("checked"),
+                                                 F.count_if(F.col(c)).alias("broken")))
+    return breaks.agg(counts.alias("counts")).select(F.inline("counts"))

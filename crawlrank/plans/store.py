@@ -49,6 +49,17 @@ def unstored_targets(spark: SparkSession, catalog: str) -> DataFrame:
     return link_ops.unstored_targets(T.document_store(spark, catalog, ["id", "children"]))
 
 
+def audit_documents(spark: SparkSession, catalog: str) -> DataFrame:
+    """Which stored documents break the rules of ingest and ranking?  Counts per rule.
+
+    The store is read once.  The id and rule of each breach are written to a
+    ``broken-documents`` table in the shared folder, for repair.
+    """
+    breaks = storage.materialize(doc_ops.rule_breaks(T.document_store(spark, catalog)), "document-rules")
+    storage.materialize(doc_ops.broken_rules(breaks), "broken-documents")
+    return doc_ops.rule_counts(breaks)
+
+
 def documents_merge_ranks(spark: SparkSession, catalog: str) -> DataFrame:
     """Upsert each page's latest earlier rank into the store (only pagerank changes; stubs for new ids).
 
