@@ -6,6 +6,11 @@ occurrence stays; later ones are reported with their place in the original
 text, so they can be removed or looked up.  The default unit is the sentence
 within a line: a passage copied into the middle of another line still has
 whole sentences, while the line around it is new.
+
+A short sentence is repeated by chance, so it counts together with its
+neighbours: it is a copy where it and what follows, or it and what precedes,
+stand earlier in the same order.  Passages of short sentences, and short
+sentences between copied long ones, are found that way.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ import re
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
@@ -25,36 +30,54 @@ SENTENCES = r"[^.!?\n]+[.!?]*"
 LINES = r"[^\n]+"
 PARAGRAPHS = r"[^\n]+(?:\n[^\n]+)*"
 
-#: Shorter units are repeated by chance and are left alone.
+#: Shorter units are repeated by chance: they count with as many neighbours as it takes to have this many words.
 LEAST_WORDS = 6
 
-#: Copied units count only where a run of them has this many words: clean documents share single headlines too.
-LEAST_RUN_WORDS = 20
-
 UNITS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType()),
-                              StructField("place", IntegerType()), StructField("n_words", IntegerType()),
-                              StructField("digest", BinaryType())]))
+                              StructField("n_words", IntegerType()), StructField("digest", BinaryType())]))
+
+
+def _with_neighbours(sizes: list[int], digests: list[bytes], i: int, step: int, least_words: int) -> bytes | None:
+    """A digest of unit ``i`` and those after it (``step`` 1) or before it (-1), up to ``least_words`` words; None if the text ends first."""
+    held, n = [], 0
+    while 0 <= i < len(sizes):
+        held.append(digests[i])
+        n += sizes[i]
+        if n >= least_words:
+            return xxhash.xxh3_128_digest((b">" if step > 0 else b"<") + b"".join(held))
+        i += step
+    return None
 
 
 def units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key`` and each unit's span of characters, place in order, number of words and 128-bit digest."""
+    """``doc_id``, ``text_key`` and each unit's span of characters, number of words and 128-bit digest.
+
+    A unit of fewer than ``least_words`` words has up to two rows: a digest with what follows, and one with what precedes.
+    """
     pattern = re.compile(unit)
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("place", pa.int32()),
-                               ("n_words", pa.int32()), ("digest", pa.binary())]))
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("n_words", pa.int32()), ("digest", pa.binary())]))
 
     def make(texts: list[bytes]) -> list[pa.Array]:
-        start, end, place, n_words, digest, offsets = [], [], [], [], [], [0]
+        start, end, n_words, digest, offsets = [], [], [], [], [0]
         for text in texts:
+            spans, sizes, digests = [], [], []
             for m in pattern.finditer(text.decode()):
                 found = m.group().lower().split()
-                if len(found) >= least_words:
-                    start.append(m.start())
-                    end.append(m.end())
-                    place.append(len(start) - offsets[-1])
-                    n_words.append(len(found))
-                    digest.append(xxhash.xxh3_128_digest(" ".join(found)))
+                if found:
+                    spans.append(m.span())
+                    sizes.append(len(found))
+                    digests.append(xxhash.xxh3_128_digest(" ".join(found)))
+            for i, size in enumerate(sizes):
+                keys = [digests[i]] if size >= least_words else [
+                    _with_neighbours(sizes, digests, i, step, least_words) for step in (1, -1)]
+                for key in keys:
+                    if key is not None:
+                        start.append(spans[i][0])
+                        end.append(spans[i][1])
+                        n_words.append(size)
+                        digest.append(key)
             offsets.append(len(start))
-        values = pa.StructArray.from_arrays([pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(place, pa.int32()), pa.array(n_words, pa.int32()),
+        values = pa.StructArray.from_arrays([pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(n_words, pa.int32()),
                                              pa.array(digest, pa.binary())], fields=list(kind.value_type))
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, type=kind)]
 
@@ -63,13 +86,12 @@ def units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAST_WORDS
     return found.select("doc_id", "text_key", F.inline("units"))
 
 
-def copied_units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAST_WORDS,
-                 least_run_words: int = LEAST_RUN_WORDS) -> DataFrame:
-    """A row for each unit that stands earlier in the corpus, in runs of at least ``least_run_words`` words.
+def copied_units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
+    """A row for each unit that stands earlier in the corpus, a short one together with its neighbours.
 
     ``doc_id``, ``text_key``, ``start``, ``end`` (characters, exclusive) and
     ``n_words`` tell what is a copy; ``first_doc_id`` and ``first_start`` tell
-    where the occurrence that stays begins.  Earlier means a lower ``doc_id``
+    where its earliest occurrence begins.  Earlier means a lower ``doc_id``
     (null first), then a lower digest of the text, then a lower place.  Null,
     empty and very short texts have no units.  Rows that repeat both id and
     text are one document: they are no copies of each other.
@@ -78,20 +100,15 @@ def copied_units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAS
     place = F.struct("doc_id", "text_key", "start")
     repeated = (found.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first"))
                 .where("n > 1").select("digest", "first"))
-    copies = (found.join(repeated, "digest").where(~place.eqNullSafe(F.col("first")))
-              .select("doc_id", "text_key", "place", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"),
-                      F.col("first.start").alias("first_start")).distinct())
-    # Neighbouring copies have the same distance between their place and their number among the document's copies.
-    document = Window.partitionBy("doc_id", "text_key")
-    return (copies.withColumn("run", F.col("place") - F.row_number().over(document.orderBy("place")))
-            .withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_id", "text_key", "run")))
-            .where(F.col("run_words") >= least_run_words).drop("place", "run", "run_words"))
-
-
-def drop_copied_units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAST_WORDS,
-                      least_run_words: int = LEAST_RUN_WORDS) -> DataFrame:
+    return (found.join(repeated, "digest").where(~place.eqNullSafe(F.col("first")))
+            .groupBy("doc_id", "text_key", "start", "end", "n_words").agg(F.min("first").alias("first"))
+            .select("doc_id", "text_key", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"),
+                    F.col("first.start").alias("first_start")))
+
+
+def drop_copied_units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without the copied units, plus ``removed``: their spans in the original text, in order."""
-    copies = (copied_units(docs, unit, least_words, least_run_words).groupBy("doc_id", "text_key")
+    copies = (copied_units(docs, unit, least_words).groupBy("doc_id", "text_key")
               .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     doc_id, key, spans, removed = (free_name(docs, x) for x in ("copy_of", "text_key", "spans", "removed"))
     copies = materialize(copies, "copied-units").toDF(doc_id, key, spans)

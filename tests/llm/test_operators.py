@@ -80,6 +80,7 @@ def test_copied_lines_go_once(spark, docs, empty):
 
 
 def test_copied_sentences_are_found_inside_other_lines(docs, texts, empty):
+    texts = texts | {70: "a repeated row. " * 3}
     copies = unit_dedup.copied_units(docs).collect()
     assert {r["doc_id"] for r in copies} >= {50, 53} and not {r["doc_id"] for r in copies} & {*range(40), 52}
     for r in copies:
@@ -89,6 +90,17 @@ def test_copied_sentences_are_found_inside_other_lines(docs, texts, empty):
     assert unit_dedup.copied_units(empty).count() == 0
 
 
+def test_single_copied_sentences_and_passages_of_short_ones_go(spark):
+    """The texts are made up."""
+    notice, short = "Please read our house rules first.", "He came. She saw it. They left. Nobody spoke. It rained."
+    made = spark.createDataFrame([(1, f"One. {notice} Two."), (2, f"Three. {notice} Four."), (3, f"Five. {short} Six."),
+                                  (4, f"Seven. {short} Eight."), (5, "They left. Nobody else was there to see it.")], "doc_id long, text string")
+    cleaned = {r["doc_id"]: r["text"] for r in unit_dedup.drop_copied_units(made).collect()}
+    assert cleaned[1] == f"One. {notice} Two." and cleaned[3] == f"Five. {short} Six."
+    assert (cleaned[2], cleaned[4]) == ("Three. Four.", "Seven. Eight.")
+    assert cleaned[5] == "They left. Nobody else was there to see it."
+
+
 @pytest.mark.parametrize("n, spread", [(400, 64), (3000, 12)])
 def test_fingerprint_links_join_what_all_pairs_join(spark, n, spread):
     """Random fingerprints around a few centres, against a comparison of all pairs; the second case has one dense group."""
