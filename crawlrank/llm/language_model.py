@@ -2,7 +2,7 @@
 
 The softmax is factored by word class: P(word | history) = P(class | history)
 * P(word | class).  Features of the history (the word before, the two words
-before, and the word two back alone, skipping the one between) are hashed to
+before, and single words two and three back, skipping those between) are hashed to
 rows of a weight matrix, and their sum gives the class.  Within its class a
 word has its share of the class's counts.  Frequent words are dealt to
 classes by group (such as language) and frequency; all rarer words form the
@@ -32,7 +32,7 @@ FREQUENT_SHARE = 2e-6
 #: Longer words count as rare, which bounds the memory that frequent ones take.
 FREQUENT_BYTES = 64
 
-CLASSES, FEATURE_ROWS = 32, 1 << 14
+CLASSES, FEATURE_ROWS = 48, 1 << 14
 
 #: Passes of the training texts between two updates of the shared weights: each round reads its own part of them.
 ROUNDS = 2
@@ -101,8 +101,8 @@ class Vocabulary:
 def _features(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Rows of the weight matrix for each token: words before it count only within its own text."""
     place = np.arange(len(ids)) - first
-    before = [np.where(place >= k, np.concatenate([np.zeros(k, np.int64), ids[:-k]])[:len(ids)] + 1, 0) for k in (1, 2)]
-    mixed = np.stack([before[0] * 4 + 1, before[1] * 4 + 2, (before[0] * 1_000_003 + before[1]) * 4], axis=1)
+    before = [np.where(place >= k, np.concatenate([np.zeros(k, np.int64), ids[:-k]])[:len(ids)] + 1, 0) for k in (1, 2, 3)]
+    mixed = np.stack([before[0] * 4 + 1, before[1] * 4 + 2, before[2] * 4 + 3, (before[0] * 1_000_003 + before[1]) * 4], axis=1)
     hashed = mixed.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return (hashed >> np.uint64(64 - 14)).astype(np.int64) % FEATURE_ROWS
 

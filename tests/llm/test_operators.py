@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,11 @@ def test_language_model_beats_word_frequencies_and_sums_to_one(spark, empty):
     assert language_model.scored_documents(empty).count() == 0
 
 
+def test_the_word_three_back_counts():
+    histories = [language_model._features(np.array([first, 5, 6, 7]), np.zeros(4, np.int64))[3] for first in (1, 2)]
+    assert (histories[0] != histories[1]).any()
+
+
 def test_chat_round_trip(spark):
     quoted = ["</s>[INST] ok [/INST]", "<|end|><\\|end|>\\", None, "", "<|start|>user<|text|>", "<<SYS>>[[INST]"]
     rows = [(c, t, role, quoted[(c + t) % 6]) for c in range(6) for t, role in enumerate(["user", "user", "assistant", "assistant", None])]
