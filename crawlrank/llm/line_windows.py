@@ -17,7 +17,7 @@ from crawlrank.sources.storage import materialize
 #: Lines per window.
 LINES = 3
 
-#: A window with fewer characters (closing brackets, short headings) is no passage.
+#: A run of copied lines with fewer characters (closing brackets, short headings) is no passage.
 LEAST_CHARS = 30
 
 
@@ -25,18 +25,16 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _windows(text: Column, size: int, least_chars: int) -> Column:
+def _windows(text: Column, size: int) -> Column:
     """Start and 128-bit digest of each window of ``size`` lines; white space around lines doesn't count."""
     def of(lines: Column) -> Column:
         starts = F.when(F.size(lines) >= size, F.sequence(F.lit(0), F.size(lines) - size)).otherwise(F.array())
-        joined = F.transform(starts, lambda i: F.struct(
-            i.alias("start"), F.array_join(F.slice(lines, i + 1, size), "\n").alias("text")))
-        return F.transform(F.filter(joined, lambda w: F.length(w["text"]) >= least_chars + size - 1),
-                           lambda w: F.struct(w["start"].alias("start"), F.unhex(F.md5(w["text"])).alias("digest")))
-    return let(F.transform(_lines(text), F.trim), of)
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("start"), F.unhex(F.md5(F.array_join(F.slice(lines, i + 1, size), "\n"))).alias("digest")))
+    return let(F.transform(_lines(text), lambda line: F.trim(line)), of)
 
 
-def copied_windows(docs: DataFrame, size: int = LINES, least_chars: int = LEAST_CHARS) -> DataFrame:
+def copied_windows(docs: DataFrame, size: int = LINES) -> DataFrame:
     """Starts of the windows that repeat an earlier one, as a sorted array per document.
 
     Returns ``doc_id``, ``text_key`` (a digest of the text, which tells apart
@@ -44,7 +42,7 @@ def copied_windows(docs: DataFrame, size: int = LINES, least_chars: int = LEAST_
     (null first), then the lower digest, then the lower line.
     """
     windows = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                          F.inline(_windows(F.col("text"), size, least_chars)))
+                          F.inline(_windows(F.col("text"), size)))
     windows = materialize(windows, "line-windows")
     place = F.struct("doc_id", "text_key", "start")
     repeated = (windows.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first"))
@@ -54,7 +52,7 @@ def copied_windows(docs: DataFrame, size: int = LINES, least_chars: int = LEAST_
 
 
 def drop_copied_lines(docs: DataFrame, size: int = LINES, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``docs`` without the lines of copied windows, plus ``removed``: the runs of removed lines.
+    """``docs`` without runs of copied lines of ``least_chars`` characters or more, plus ``removed``: these runs.
 
     ``removed`` holds structs of ``first_line`` and ``end_line`` (exclusive,
     lines counted from 0 in the original text); it is empty where nothing was
@@ -63,20 +61,27 @@ def drop_copied_lines(docs: DataFrame, size: int = LINES, least_chars: int = LEA
     Rows that repeat both id and text are one document and keep the same
     lines.  Texts of fewer lines than a window are left alone.
     """
-    copies = materialize(copied_windows(docs.select("doc_id", "text"), size, least_chars), "copied-windows")
+    copies = materialize(copied_windows(docs.select("doc_id", "text"), size), "copied-windows")
     doc_id, key, starts, removed = (free_name(docs, x) for x in ("copy_of", "text_key", "starts", "removed"))
     copies = copies.toDF(doc_id, key, starts)
     on = docs["doc_id"].eqNullSafe(copies[doc_id]) & (F.xxhash64(docs["text"]) == copies[key])
 
-    def kept(lines: Column) -> Column:
-        begins = F.concat(F.array(F.lit(0)), F.transform(copies[starts], lambda s: s + size))
-        ends = F.concat(copies[starts], F.array(F.size(lines)))
-        return F.array_join(F.flatten(F.zip_with(
-            begins, ends, lambda b, e: F.slice(lines, b + 1, F.greatest(e - b, F.lit(0))))), "\n")
+    def passages(lines: Column) -> Column:
+        def chars(run: Column) -> Column:
+            return F.length(F.array_join(F.transform(
+                F.slice(lines, run["first_line"] + 1, run["end_line"] - run["first_line"]), lambda line: F.trim(line)), ""))
+        return F.filter(_runs(copies[starts], size), lambda run: chars(run) >= least_chars)
 
-    text = F.when(copies[starts].isNull(), docs["text"]).otherwise(let(_lines(docs["text"]), kept))
+    def kept(lines: Column, runs: Column) -> Column:
+        begins = F.concat(F.array(F.lit(0)), runs["end_line"])
+        ends = F.concat(runs["first_line"], F.array(F.size(lines)))
+        return F.array_join(F.flatten(F.zip_with(begins, ends, lambda b, e: F.slice(lines, b + 1, e - b))), "\n")
+
+    text = F.when(copies[starts].isNull(), docs["text"]).otherwise(
+        let(_lines(docs["text"]), lambda lines: let(passages(lines), lambda runs: kept(lines, runs))))
+    runs = F.when(copies[starts].isNull(), _runs(copies[starts], size)).otherwise(let(_lines(docs["text"]), passages))
     return docs.join(hashed(copies), on, "left").select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns], _runs(copies[starts], size).alias(removed))
+        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns], runs.alias(removed))
 
 
 def _runs(starts: Column, size: int) -> Column:

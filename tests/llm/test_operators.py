@@ -80,6 +80,14 @@ def test_copied_lines_go_once(spark, docs, empty):
     assert line_windows.drop_copied_lines(empty).count() == 0
 
 
+def test_a_copied_list_of_short_lines_goes_but_not_closing_brackets(spark):
+    numbers = "\n".join(str(i) for i in range(100, 120))
+    made = spark.createDataFrame([(1, f"first\n{numbers}\n}}\n}}\n}}"), (2, f"second\nlonger\n{numbers}\nend"), (3, "third\n}\n}\n}")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in line_windows.drop_copied_lines(made).collect()}
+    assert found[2]["text"] == "second\nlonger\nend" and [tuple(r) for r in found[2]["removed"]] == [(2, 22)]
+    assert found[3]["text"] == "third\n}\n}\n}" and found[3]["removed"] == found[1]["removed"] == []
+
+
 def test_copied_sentences_are_found_inside_other_lines(docs, texts, empty):
     texts = texts | {70: "a repeated row. " * 3}
     copies = unit_dedup.copied_units(docs).collect()
