@@ -4,8 +4,9 @@ Every document gets a few measures (share of symbols, capitals, repeated
 words, ...).  Instead of one fixed cut-off for all, each language and source
 has its own fence per measure, taken from quantiles of its documents.  The
 quantiles come from a sketch with logarithmic bins: plain counts per bin, so
-sketches of parts of a corpus are merged by adding them, and a small source
-uses the merged sketch of its language, or of everything.
+sketches of parts of a corpus are merged by adding them.  The fence of a source
+is blended with that of its language, and this with that of everything: the
+more documents a group has, the more its own fence weighs.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ ALLOWANCE = {"symbols": 0.02, "marks": 0.08, "capitals": 0.15, "duplicate_lines"
 #: Quartile distances above the upper quartile at which a document is an outlier.
 FENCE = 4.0
 
-#: A language and source with fewer documents uses the sketch of its language, then that of all.
-LEAST_DOCUMENTS = 200
+#: With so many documents, a group's own fence weighs as much as that of the larger group around it.
+EVEN_DOCUMENTS = 200
 
 BIN_BASE, LOWEST = 1.05, 1e-4
 
@@ -144,17 +145,23 @@ def fences(sketch: DataFrame) -> DataFrame:
              .withColumn("total", F.sum("n").over(group))
              .groupBy("level", "l", "s", "measure")
              .agg(F.max("total").alias("total"), quantile(0.25).alias("low"), quantile(0.75).alias("high"))
-             .withColumn("fence", F.col("high") + FENCE * (F.col("high") - F.col("low")) + allowance[F.col("measure")])
-             .groupBy("level", "l", "s")
-             .agg(F.max("total").alias("total"), F.map_from_entries(F.collect_list(F.struct("measure", "fence"))).alias("fence")))
+             .withColumn("fence", F.col("high") + FENCE * (F.col("high") - F.col("low")) + allowance[F.col("measure")]))
     wanted = sketch.select("lang", "source").distinct().select(
         F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"), F.inline(levels))
     same = F.lit(True)
     for c in ("level", "l", "s"):
         same = same & wanted[c].eqNullSafe(found[c])
-    usable = (found["total"] >= LEAST_DOCUMENTS) | (found["level"] == 2)
-    return (wanted.join(found, same).where(usable)
-            .groupBy("fence_lang", "fence_source").agg(F.min_by(found["fence"], found["level"]).alias("fence")))
+
+    def at(level: int, column: str) -> Column:
+        return F.max(F.when(found["level"] == level, found[column]))
+
+    blended = at(2, "fence")
+    for level in (1, 0):
+        weight = at(level, "total") / (at(level, "total") + EVEN_DOCUMENTS)
+        blended = weight * at(level, "fence") + (1 - weight) * blended
+    return (wanted.join(found, same).groupBy("fence_lang", "fence_source", "measure").agg(blended.alias("fence"))
+            .groupBy("fence_lang", "fence_source")
+            .agg(F.map_from_entries(F.collect_list(F.struct("measure", "fence"))).alias("fence")))
 
 
 def _within(m: Column, fence: Column) -> Column:

@@ -68,6 +68,15 @@ def test_quality_counts_match_a_plain_count(docs, texts, empty):
     assert quality.judge(empty).count() == quality.keep_good(empty).count() == 0
 
 
+def test_limits_change_smoothly_with_the_size_of_a_source(spark):
+    def fence(n):
+        sketch = spark.createDataFrame([("en", "prose", "symbols", 0, 5000), ("en", "code", "symbols", 150, n)],
+                                       "lang string, source string, measure string, bin int, n long")
+        return next(r["fence"]["symbols"] for r in quality.fences(sketch).collect() if r["fence_source"] == "code")
+    few, below, above, many = map(fence, (1, 199, 200, 4000))
+    assert few < below < above < many and above - below < 0.01 * (many - few)
+
+
 def test_copied_lines_go_once(spark, docs, empty):
     lines = [f"line number {i} of a made-up passage" for i in range(9)]
     made = spark.createDataFrame([(1, "\n".join(lines[:5])), (2, "new first line\n" + "\n".join(lines[1:5]) + "\nnew last line"),
