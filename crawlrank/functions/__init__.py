@@ -5,7 +5,7 @@ functions, so it runs inside whole-stage code generation on the JVM.
 """
 
 from crawlrank.functions.ids import child_ids, page_id
-from crawlrank.functions.messages import FIELDS, parse_payload
+from crawlrank.functions.messages import FIELDS, payload_text
 from crawlrank.functions.text import summary
 from crawlrank.functions.urls import ascii_lower, host_of, normal_url
 
@@ -16,6 +16,6 @@ __all__ = [
     "host_of",
     "normal_url",
     "page_id",
-    "parse_payload",
+    "payload_text",
     "summary",
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlrank.functions.ids import child_ids, page_id
-from crawlrank.functions.messages import field_kinds, message_fields, parse_payload, payload_text, validity
+from crawlrank.functions.messages import is_one_value, message_fields, outline, outlined_fields, payload_text, validity
 from crawlrank.functions.text import summary
 from crawlrank.schemas import DOCUMENT_COLUMNS
 
@@ -20,22 +20,22 @@ def classify_records(records: DataFrame, keep: list[str] | None = None) -> DataF
     ``value``), ``reason`` and ``field`` (both null for a valid message) and the
     five message fields (null unless valid).
 
-    The work is layered in separate projections (text, the two parses, the
-    field types, the validity, the fields) so that each expensive expression is
+    The work is layered in separate projections (text, outline, its parse, the
+    validity, the message) so that each expensive expression is
     evaluated once per record: Spark does not merge projections when merging
     would repeat a costly expression.
     """
     if keep is None:
         keep = [c for c in records.columns if c != "value"]
     text = records.select(*keep, "value", payload_text(F.col("value")).alias("_text"))
-    in_array, in_object = parse_payload(F.col("_text"))
-    parsed = text.select(*keep, "value", "_text", in_array.alias("_in_array"), in_object.alias("_in_object"))
-    typed = parsed.select("*", *field_kinds(F.col("_in_object")))
-    reason, field = validity(F.col("value"), F.col("_text"), F.col("_in_array"), F.col("_in_object"))
-    classified = typed.select(*keep, reason.alias("reason"), field.alias("field"), "_in_object")
-    valid = F.col("reason").isNull()
-    fields = [F.when(valid, c).alias(name) for c, name in zip(message_fields(F.col("_in_object")), MESSAGE_COLUMNS)]
-    return classified.select(*keep, "reason", "field", *fields)
+    outlined = text.select("*", outline(F.col("_text")).alias("_outline"))
+    parsed = outlined.select(*keep, "value", "_text", is_one_value(F.col("_outline")).alias("_one_value"),
+                             outlined_fields(F.col("_outline")).alias("_fields"))
+    reason, field = validity(F.col("value"), F.col("_text"), F.col("_one_value"), F.col("_fields"))
+    classified = parsed.select(*keep, "_text", reason.alias("reason"), field.alias("field"))
+    message = F.when(F.col("reason").isNull(), message_fields(F.col("_text")))
+    read = classified.select(*keep, "reason", "field", message.alias("_message"))
+    return read.select(*keep, "reason", "field", *[F.col("_message")[name].alias(name) for name in MESSAGE_COLUMNS])
 
 
 def only_valid(classified: DataFrame, columns: list[str]) -> DataFrame:

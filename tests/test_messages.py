@@ -55,6 +55,15 @@ CASES = [
     (_variant(urls=["a", None]), "bad_field", "urls"),
     (_variant(urls={"a": "b"}), "bad_field", "urls"),
     (_variant(title=5, urls=None), "bad_field", "title"),
+    (_variant(title="5", document="{}", documentType="null", urls=["[", "7", ""]), None, None),
+    (_variant(extra="x" * 40 + "\\" * 9 + '"}'), None, None),
+    (json.dumps(GOOD).encode().replace(b"<p>Hi", b"<p>" + b"long" * 20 + b"\\x"), "unreadable", None),
+    (json.dumps(GOOD).encode().replace(b"<p>Hi", b"<p>" + b"long" * 20 + b"\n"), "unreadable", None),
+    (json.dumps(GOOD).encode()[:-1] + b', "extra": "' + b"cut off" * 9, "unreadable", None),
+    (json.dumps(GOOD).encode() + b', "extra": 1', "unreadable", None),
+    (json.dumps(GOOD).encode() + b'], "extra": [1', "unreadable", None),
+    (json.dumps(GOOD).encode().replace(b'"url"', b'"\\u0075rl"'), None, None),
+    (_variant(document=KeyError, documentation="a field whose name only begins alike"), "bad_field", "document"),
 ]
 
 
@@ -137,9 +146,22 @@ def _message(**changes):
 
 
 def test_long_values_do_not_invalidate_a_message(spark):
-    nested = _message()[:-1] + ', "extra": ' + "[" * 1100 + "]" * 1100 + "}"
     long_number = _message()[:-1] + ', "extra": ' + "1" * 1200 + "}"
-    payloads = [_message(document="x" * 21_000_000), nested, long_number]
-    records = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "seq long, value binary")
+    before, after = _message(document="|").split("|")
+    page = F.concat(F.lit(before), F.repeat(F.lit("x"), F.col("letters")), F.lit(after))
+    records = spark.createDataFrame([(0, 140_000_000), (1, 1)], "seq long, letters int").select(
+        "seq", F.when(F.col("seq") == 0, page).otherwise(F.lit(long_number)).cast("binary").alias("value"))
     found = ops.decode_messages(records).select("seq", F.length("document").alias("n")).collect()
-    assert sorted((r["seq"], r["n"]) for r in found) == [(0, 21_000_000), (1, 1), (2, 1)]
+    assert sorted((r["seq"], r["n"]) for r in found) == [(0, 140_000_000), (1, 1)]
+
+
+@pytest.mark.parametrize("depth", [1100, 200_000])
+def test_deep_nesting_stops_no_task(spark, depth):
+    nested = "[" * depth + "]" * depth
+    payloads = {"extra": (_message()[:-1] + f', "extra": {nested}}}', None),
+                "url": (_message().replace('"https://a.test/"', nested), "url"),
+                "urls": (_message().replace("[]", nested), "urls"),
+                "open": (_message()[:-1] + ', "extra": ' + "[" * depth, None)}
+    records = spark.createDataFrame([(k, p.encode()) for k, (p, _) in payloads.items()], "seq string, value binary")
+    found = {r["seq"]: (r["reason"], r["field"]) for r in ops.classify_records(records).select("seq", "reason", "field").collect()}
+    assert found == {"extra": (None, None), "url": ("bad_field", "url"), "urls": ("bad_field", "urls"), "open": ("unreadable", None)}
