@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ BLANKS = r"[\x20\x09-\x0D]+"
 #: Text handled at once inside a task, so a batch of long documents stays small in memory.
 PIECE_BYTES = 2 << 20
 
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
+
 
 def words(text: Column) -> Column:
     """The words of a text, in order; a null text has none."""
@@ -58,6 +61,16 @@ def pieces(batch: pa.RecordBatch, column: str, piece_bytes: int = PIECE_BYTES) -
         yield batch.slice(start), values
 
 
+def split_words(text: bytes, chunk: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text, some at a time, so that a very long text never stands in memory as one list of words."""
+    at = 0
+    while at < len(text):
+        blank = _BLANK.search(text, at + chunk)
+        end = blank.start() if blank else len(text)
+        yield text[at:end].split()
+        at = end
+
+
 def with_text_columns(docs: DataFrame, make: Callable[[list[bytes]], list[pa.Array]], fields: list[StructField],
                       text: str = "text", keep: list[str] | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with columns that ``make`` computes from slices of the texts, inside the tasks that read them.
