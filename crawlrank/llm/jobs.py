@@ -87,8 +87,10 @@ def personal_data(spark: SparkSession, catalog: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("usual", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("usual"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    def count(kind: str) -> Column:
+        return F.size(F.filter("usual", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed("usual"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def hard_negatives(rows: DataFrame, anchors: Column) -> DataFrame:

@@ -3,12 +3,16 @@
 All addresses, cards and phone numbers here are made up for the tests.
 """
 
+import hashlib
+import os
 import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from crawlrank.llm import jobs
 from crawlrank.llm import personal_data as pd
 from crawlrank.llm.personal_data_examples import EXAMPLES
 
@@ -82,3 +86,15 @@ def test_texts(spark):
     assert [(r.doc_id, [tuple(s) for s in r.usual], [tuple(s) for s in r.spans]) for r in found] == [
         (1, [], [("phone", 7, 24), ("card", 25, 41)]), (2, [], []), (3, [], []), (4, [], []), (4, [], []),
         (5, [("email", 800_000, 800_021)], [("email", 800_000, 800_021)])]
+
+
+def test_job_on_all_documents(spark, sf001):
+    docs = pq.read_table(os.path.join(sf001, "documents.parquet")).to_pydict()
+    found = {r.doc_id: r for r in jobs.personal_data(spark, sf001).collect()}
+    assert len(found) == len(docs["doc_id"])
+    for doc_id, text in zip(docs["doc_id"], docs["text"]):
+        row, spans = found[doc_id], by_pattern(text or "")
+        listed = [f"{pd.KINDS[k]}:{a}:{b}" for a, k, b in spans]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s[1] == k for s in spans) for k in range(4)]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",") if row.spans else [])
