@@ -35,6 +35,13 @@ def _host(u: Column, pos: Column) -> Column:
     return F.when((pos > 0) & (F.length(host) > 0), host)
 
 
+def is_home_page(url: Column | str) -> Column:
+    """Whether nothing but a single '/' follows the URL's host."""
+    u = _col(url)
+    pos = F.instr(u, "://")
+    return (pos > 0) & F.substr(u, pos + F.lit(3)).rlike(r"\A[^/?#]+/?\z")
+
+
 def normal_url(url: Column | str) -> Column:
     """Normal form used to spot URL variants of one page.
 

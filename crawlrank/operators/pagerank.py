@@ -127,15 +127,18 @@ class LinkMatrix:
         last = F.coalesce(F.col("buckets"), F.lit(1)) - F.lit(1)
         return joined.select("father", F.explode(F.sequence(F.lit(0), last)).alias("bucket"), "x")
 
-    def contributions(self, values: DataFrame) -> DataFrame:
-        """``(father, x)`` → one ``(father, child, share)`` row per link, ``share = x * weight``.
+    def carry(self, values: DataFrame) -> DataFrame:
+        """``(father, x)`` → ``(father, child, weight, x)``: each page's value at each of its links.
 
         The values (one row per sending page) are shuffled to the links'
         partitioning and hashed there; the links are streamed in place.
         """
         spread = self._spread(values).hint("shuffle_hash")
-        joined = self.links.join(spread, self.keys)
-        return joined.select("father", "child", (F.col("x") * F.col("weight")).alias("share"))
+        return self.links.join(spread, self.keys).select("father", "child", "weight", "x")
+
+    def contributions(self, values: DataFrame) -> DataFrame:
+        """``(father, x)`` → one ``(father, child, share)`` row per link, ``share = x * weight``."""
+        return self.carry(values).select("father", "child", (F.col("x") * F.col("weight")).alias("share"))
 
     def propagate(self, values: DataFrame) -> DataFrame:
         """``(father, x)`` → ``(child, total)``: the weighted sum each target receives."""
@@ -176,7 +179,7 @@ class ConvergedRun:
         )
 
 
-class _Rounds:
+class Rounds:
     """Each round's result as a table written in the shared checkpoint folder.
 
     Writing a round and reading it back cuts the lineage (the next round's
@@ -223,7 +226,7 @@ def pagerank_converged(
     longer.
     """
     matrix = LinkMatrix(links, count_copies=count_copies, split=split)
-    rounds = _Rounds(links.sparkSession, "pagerank-converged")
+    rounds = Rounds(links.sparkSession, "pagerank-converged")
     sending = F.col("delta") > F.lit(tolerance)
     senders_seen = F.count(F.when(sending, F.lit(1)))
     try:
@@ -288,7 +291,7 @@ def pagerank_fixed(links: DataFrame, *, iterations: int = ITERATIONS, split: int
     ``iterations`` links ends at it; the result may be empty.
     """
     matrix = LinkMatrix(links, count_copies=False, split=split)
-    rounds = _Rounds(links.sparkSession, "pagerank-fixed")
+    rounds = Rounds(links.sparkSession, "pagerank-fixed")
     ranked = F.count(F.lit(1))
     try:
         start = matrix.sources().select("id", F.lit(0).alias("round"), F.lit(1.0).alias("pagerank"))

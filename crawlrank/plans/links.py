@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlrank.operators import links as link_ops
 from crawlrank.operators import messages as msg_ops
+from crawlrank.operators import paths
 from crawlrank.sources import edge_list as el
 from crawlrank.sources import storage
 from crawlrank.sources import tables as T
@@ -72,6 +73,11 @@ def mutual_links(spark: SparkSession, catalog: str) -> DataFrame:
     return link_ops.mutual_links(_links(spark, catalog))
 
 
+def link_groups(spark: SparkSession, catalog: str) -> DataFrame:
+    """Groups of pages that can all reach each other by links; no link leaves a closed group, so rank is trapped there."""
+    return paths.link_groups(_links(spark, catalog))
+
+
 def relationships_append(
     spark: SparkSession, catalog: str, from_seq: int | None = None, to_seq: int | None = None, appended: str | None = None
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlrank.functions.urls import is_home_page
 from crawlrank.operators import documents as doc_ops
 from crawlrank.operators import links as link_ops
 from crawlrank.operators import messages as msg_ops
+from crawlrank.operators import paths
 from crawlrank.operators import ranks as rank_ops
 from crawlrank.sources import storage
 from crawlrank.sources import tables as T
@@ -49,6 +51,19 @@ def unstored_targets(spark: SparkSession, catalog: str) -> DataFrame:
     return link_ops.unstored_targets(T.document_store(spark, catalog, ["id", "children"]))
 
 
+def click_depth(spark: SparkSession, catalog: str, start_ids: list[str] | None = None) -> DataFrame:
+    """Clicks from the nearest start page to every crawled page, null where no path of links leads.
+
+    Start pages are the home pages of all hosts, or those in ``start_ids``.
+    """
+    pages = T.document_store(spark, catalog, ["id", "url", "children"]).where(F.col("url").isNotNull())
+    if start_ids is None:
+        start = pages.where(is_home_page("url"))
+    else:
+        start = spark.createDataFrame([(i,) for i in start_ids], "id string")
+    return pages.select("id", "url").join(paths.click_depth(pages.select("id", "children"), start), "id", "left")
+
+
 def audit_documents(spark: SparkSession, catalog: str) -> DataFrame:
     """Which stored documents break the rules of ingest and ranking?  Counts per rule.
 
