@@ -54,16 +54,26 @@ def replace_documents(store: DataFrame, documents: DataFrame, *, rows: int | Non
     return kept.unionByName(docs)
 
 
-def merge_ranks(store: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Store after upserting ``ranks(id, pagerank)``: only ``pagerank`` changes; unknown ids become stubs."""
+def merge_ranks(store: DataFrame, ranks: DataFrame, *, rows: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+    """Store after upserting ``ranks(id, pagerank)``: only ``pagerank`` changes; unknown ids become stubs.
+
+    Up to a million ranks (``rows``, if counted) go to the documents, which stay where they are, and
+    only ids are compared to find the stubs (``ids``: those of the store, where they can be read without the
+    documents).  With more, both are shuffled on ``id``, but documents are never sorted.
+    """
     current = _conform(store)
     new = ranks.select("id", F.col("pagerank").alias("_new_rank"))
-    merged = current.join(new, "id", "full_outer")
+    few = rows is not None and rows <= BROADCAST_ROWS
+    merged = current.join(F.broadcast(new) if few else new.hint("shuffle_hash"), "id", "left" if few else "full_outer")
     cols = [
         F.coalesce("_new_rank", "pagerank").alias("pagerank") if c == "pagerank" else F.col(c)
         for c in DOCUMENT_COLUMNS
     ]
-    return merged.select(*cols)
+    merged = merged.select(*cols)
+    if not few:
+        return merged
+    known = (store if ids is None else ids).select("id").join(F.broadcast(new.select("id")), "id", "left_semi")
+    return merged.unionByName(_conform(ranks.select("id", "pagerank").join(known, "id", "left_anti")))
 
 
 def compare_stores(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Both rankings iterate on the driver, one Spark job per round, because each
 round's input is the previous round's output.  The layout is chosen so that
 a round moves as little data as possible:
 
-* The weighted links ``(father, bucket, child, weight)`` are built once,
+* The weighted links ``(father, bucket, child, weight)`` are built once from a table of distinct links,
   hash-partitioned on ``(father, bucket)`` and persisted.  A round joins them
   with the vertex-sized table of pages that send rank, so only that table is
   shuffled; the links stay where they are.  The join builds its hash table on
@@ -41,7 +41,7 @@ TOLERANCE = 0.0001
 ITERATIONS = 10
 # Distinct out-links of one page per bucket before the page's links are split.
 HUB_SPLIT = 1 << 15
-# Largest hub table that is broadcast; a larger one is joined with a shuffle.
+# Most rows of the hub table, which is broadcast: hubs are split later in graphs that would have more.
 MAX_BROADCAST_HUBS = 2_000_000
 # Weighted links per partition of the persisted link table (about 100 MB),
 # when that asks for more partitions than the session's shuffle setting.
@@ -63,6 +63,10 @@ class LinkMatrix:
     ``links`` is a DataFrame of ``(father, child)`` rows.  With
     ``count_copies=True`` parallel rows add weight and out-degree (every row is
     a link); with ``False`` each distinct pair counts once.
+
+    The distinct links (``pairs``) and the out-degrees are written as tables once; the degree
+    table tells the hubs apart before any link is shuffled by its page.
+    With ``reuse`` the laid-out links stay cached until ``release``.
     """
 
     def __init__(
@@ -72,26 +76,26 @@ class LinkMatrix:
         count_copies: bool,
         split: int = HUB_SPLIT,
         partitions: int | None = None,
+        reuse: bool = True,
     ):
         self.spark = links.sparkSession
         pairs = _pairs(links.select("father", "child"))
         if not count_copies:
             pairs = pairs.withColumn("copies", F.lit(1).cast("long"))
-        degrees = pairs.groupBy("father").agg(
-            F.sum("copies").alias("out_links"), F.count(F.lit(1)).alias("fanout")
-        )
-        buckets = F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(split))).cast("int")
-        self.degrees = degrees.select("father", "out_links", "fanout", buckets.alias("buckets")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        hubs = self.degrees.where(F.col("buckets") > 1).select("father", "buckets")
+        self.pairs = storage.materialize(pairs, "link-pairs")
+        self.degrees = storage.materialize(self.pairs.groupBy("father").agg(
+            F.sum("copies").alias("out_links"), F.count(F.lit(1)).alias("fanout")), "out-degrees")
         sizes = self.degrees.agg(
-            F.count(F.when(F.col("buckets") > 1, F.lit(1))).alias("hubs"),
-            F.coalesce(F.sum("fanout"), F.lit(0)).alias("pairs"),
-        ).first()
-        n_hubs = sizes["hubs"]
-        self.hubs = hubs if n_hubs else None
-        self.broadcast_hubs = n_hubs <= MAX_BROADCAST_HUBS
+            F.coalesce(F.sum("out_links"), F.lit(0)).alias("links"), F.coalesce(F.sum("fanout"), F.lit(0)).alias("pairs"),
+            F.coalesce(F.max("fanout"), F.lit(0)).alias("most")).first()
+        #: Links that count: all rows, or the distinct ones.
+        self.size = sizes["links"]
+        # No more than pairs / split pages can be hubs, so the table of hubs stays small enough to broadcast.
+        split = max(split, -(-sizes["pairs"] // MAX_BROADCAST_HUBS))
+        self.hubs = None
+        if sizes["most"] > split:
+            self.hubs = self.degrees.where(F.col("fanout") > split).select(
+                "father", F.ceil(F.col("fanout") / F.lit(split)).cast("int").alias("buckets"))
         # Without hubs every page has one bucket and the links are keyed by page
         # alone; a constant bucket would let the optimizer drop it from the
         # join keys, and the links' partitioning would no longer match.
@@ -101,29 +105,29 @@ class LinkMatrix:
         # otherwise shuffle the links every round.  More when the links need it.
         shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         n = partitions or max(shuffle, -(-sizes["pairs"] // LINKS_PER_PARTITION))
-        bucket = F.when(
-            F.col("buckets") > 1, F.pmod(F.xxhash64("child"), F.col("buckets"))
-        ).otherwise(F.lit(0))
-        weighted = pairs.join(self.degrees, "father").select(
-            "father",
-            bucket.cast("int").alias("bucket"),
-            "child",
-            (F.col("copies") / F.col("out_links")).alias("weight"),
-        )
-        if self.hubs is None:
-            weighted = weighted.drop("bucket")
-        self.links = weighted.repartition(n, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
+        dealt = self.pairs
+        if self.hubs is not None:
+            bucket = F.coalesce(F.pmod(F.xxhash64("child"), F.col("buckets")), F.lit(0)).cast("int")
+            dealt = dealt.join(F.broadcast(self.hubs), "father", "left").select("father", bucket.alias("bucket"), "child", "copies")
+        degrees = self._spread(self.degrees.select("father", F.col("out_links").alias("x"))).hint("shuffle_hash")
+        weighted = dealt.repartition(n, *self.keys).join(degrees, self.keys)
+        self.links = weighted.select(*self.keys, "child", (F.col("copies") / F.col("x")).alias("weight"))
+        if reuse:
+            self.links = self.links.persist(StorageLevel.MEMORY_AND_DISK)
 
     def sources(self) -> DataFrame:
         """Every page with at least one out-link, as ``id``."""
         return self.degrees.select(F.col("father").alias("id"))
 
+    def vertices(self) -> DataFrame:
+        """Every page that links or is linked, as ``id``."""
+        return self.sources().union(self.pairs.select(F.col("child").alias("id"))).distinct()
+
     def _spread(self, values: DataFrame) -> DataFrame:
         """``(father, x)`` → ``(father, bucket, x)``, one row per bucket of the page."""
         if self.hubs is None:
             return values
-        hubs = F.broadcast(self.hubs) if self.broadcast_hubs else self.hubs
-        joined = values.join(hubs, "father", "left")
+        joined = values.join(F.broadcast(self.hubs), "father", "left")
         last = F.coalesce(F.col("buckets"), F.lit(1)) - F.lit(1)
         return joined.select("father", F.explode(F.sequence(F.lit(0), last)).alias("bucket"), "x")
 
@@ -147,12 +151,6 @@ class LinkMatrix:
 
     def release(self) -> None:
         self.links.unpersist()
-        self.degrees.unpersist()
-
-
-def _vertices(links: DataFrame) -> DataFrame:
-    ends = links.select(F.col("father").alias("id")).union(links.select(F.col("child").alias("id")))
-    return ends.distinct()
 
 
 @dataclass
@@ -162,6 +160,9 @@ class ConvergedRun:
     deltas: DataFrame
     rounds: int
     tolerance: float
+    #: Links read (distinct ones if copies don't count), and the pages they start from.
+    links: int
+    sources: DataFrame
 
     def ranks(self) -> DataFrame:
         """``(id, pagerank, rounds)``: the sum of a vertex's deltas and its last round."""
@@ -230,7 +231,7 @@ def pagerank_converged(
     sending = F.col("delta") > F.lit(tolerance)
     senders_seen = F.count(F.when(sending, F.lit(1)))
     try:
-        start = _vertices(links).select("id", F.lit(0).alias("round"), F.lit(RESET).alias("delta"))
+        start = matrix.vertices().select("id", F.lit(0).alias("round"), F.lit(RESET).alias("delta"))
         delta, seen = rounds.add(start, 0, senders=senders_seen)
         n_senders = seen["senders"]
         step = 0
@@ -252,7 +253,7 @@ def pagerank_converged(
             n_senders = seen["senders"]
     finally:
         matrix.release()
-    return ConvergedRun(deltas=rounds.all(), rounds=step, tolerance=tolerance)
+    return ConvergedRun(deltas=rounds.all(), rounds=step, tolerance=tolerance, links=matrix.size, sources=matrix.sources())
 
 
 @dataclass
@@ -321,14 +322,14 @@ def rank_contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
     ``contribution = rank(father) / out(father)`` where ``out`` counts distinct
     children.  Fathers without a rank in ``ranks(id, pagerank)`` send nothing.
     """
-    matrix = LinkMatrix(links, count_copies=False)
+    matrix = LinkMatrix(links, count_copies=False, reuse=False)
     values = ranks.select(F.col("id").alias("father"), F.col("pagerank").alias("x"))
     return matrix.contributions(values).select("father", "child", F.col("share").alias("contribution"))
 
 
 def rank_step(links: DataFrame, ranks: DataFrame) -> DataFrame:
     """One round of fixed-iteration PageRank: ``(id, 0.15 + 0.85 * received)``."""
-    matrix = LinkMatrix(links, count_copies=False)
+    matrix = LinkMatrix(links, count_copies=False, reuse=False)
     values = ranks.select(F.col("id").alias("father"), F.col("pagerank").alias("x"))
     received = matrix.propagate(values)
     return received.select(

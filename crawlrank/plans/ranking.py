@@ -42,27 +42,32 @@ EDGE_LIST = "edge_list"
 # Rankings: DataFrames in, rank vectors out.
 
 
+def _documents_run(store: DataFrame, tolerance: float) -> tuple[DataFrame, int]:
+    run = pr.pagerank_converged(link_ops.current_links(store), count_copies=True, tolerance=tolerance)
+    return rank_ops.positive(rank_ops.ranks_for_documents(run.ranks(), store)), run.links
+
+
 def documents_ranking(store: DataFrame, tolerance: float = pr.TOLERANCE) -> DataFrame:
     """Converged PageRank over the links of stored documents (repeats weighted), for stored pages.
 
     ``store`` needs only ``id`` and ``children``.
     """
-    links = link_ops.current_links(store)
-    run = pr.pagerank_converged(links, count_copies=True, tolerance=tolerance)
-    ranks = rank_ops.ranks_for_documents(run.ranks(), store)
-    return rank_ops.positive(ranks)
+    return _documents_run(store, tolerance)[0]
+
+
+def _relationships_run(links: DataFrame, tolerance: float) -> tuple[DataFrame, int]:
+    run = pr.pagerank_converged(links, count_copies=False, tolerance=tolerance)
+    return rank_ops.positive(run.ranks().join(run.sources, "id", "left_semi")), run.links
 
 
 def relationships_ranking(links: DataFrame, tolerance: float = pr.TOLERANCE) -> DataFrame:
     """Converged PageRank over the distinct links of a link table, for pages that link somewhere."""
-    pairs = links.select("father", "child").distinct()
-    run = pr.pagerank_converged(pairs, count_copies=False, tolerance=tolerance)
-    return rank_ops.positive(rank_ops.ranks_for_sources(run.ranks(), pairs))
+    return _relationships_run(links, tolerance)[0]
 
 
 def edge_list_ranking(lines: DataFrame, iterations: int = pr.ITERATIONS) -> DataFrame:
     """Fixed-round PageRank over the distinct valid links of an edge list."""
-    links = el.scan_edge_list(lines).distinct()
+    links = el.scan_edge_list(lines)
     return pr.pagerank_fixed(links, iterations=iterations).ranks()
 
 
@@ -89,7 +94,7 @@ def _finish(job: str, edges_read: int, ranks: DataFrame, store: DocumentStore |
         spark = ranks.sparkSession
         current = store.read(spark)
         if write == "merge":
-            new = doc_ops.merge_ranks(current, ranks)
+            new = doc_ops.merge_ranks(current, ranks, rows=pages, ids=store.read(spark, ["id"]))
         elif write == "replace":
             new = doc_ops.replace_with_stubs(current, ranks, rows=pages)
         else:
@@ -103,16 +108,15 @@ def _finish(job: str, edges_read: int, ranks: DataFrame, store: DocumentStore |
 def rank_documents_job(spark: SparkSession, store: DocumentStore, location: str | None = None,
                        tolerance: float = pr.TOLERANCE) -> RankingReport:
     """Rank from the store and merge the ranks into a new store version at ``location``."""
-    slim = store.read(spark, ["id", "children"])
-    edges = link_ops.current_links(slim).count()
-    return _finish(DOCUMENTS, edges, documents_ranking(slim, tolerance), store, location, "merge")
+    ranks, links = _documents_run(store.read(spark, ["id", "children"]), tolerance)
+    return _finish(DOCUMENTS, links, ranks, store, location, "merge")
 
 
 def rank_relationships_job(spark: SparkSession, links: DataFrame, store: DocumentStore | None,
                            location: str | None = None, tolerance: float = pr.TOLERANCE) -> RankingReport:
     """Rank from a link table and merge the ranks of linking pages into the store."""
-    edges = links.select("father", "child").distinct().count()
-    return _finish(RELATIONSHIPS, edges, relationships_ranking(links, tolerance), store, location, "merge")
+    ranks, edges = _relationships_run(links, tolerance)
+    return _finish(RELATIONSHIPS, edges, ranks, store, location, "merge")
 
 
 def rank_edge_list_job(spark: SparkSession, lines: DataFrame, store: DocumentStore | None,

@@ -80,8 +80,8 @@ def documents_merge_ranks(spark: SparkSession, catalog: str) -> DataFrame:
 
     The merged store is written as a new version and returned from there.
     """
-    ranks = rank_ops.current_ranks(T.rank_runs(spark, catalog))
-    merged = doc_ops.merge_ranks(T.document_store(spark, catalog), ranks)
+    ranks = storage.materialize(rank_ops.current_ranks(T.rank_runs(spark, catalog)), "current-ranks")
+    merged = doc_ops.merge_ranks(T.document_store(spark, catalog), ranks, rows=ranks.count())
     location = storage.new_location(spark, "document_store")
     write_version(merged, location)
     return DocumentStore(base=location).read(spark)

@@ -64,10 +64,9 @@ class DocumentStore:
         updates = self._updates(spark)
         if updates is None:
             return self._base(spark, columns)
-        newest = updates.groupBy("id").agg(
-            F.max_by(F.struct(*[c for c in DOCUMENT_COLUMNS if c != "id"]), F.col("seq")).alias("_d")
-        )
-        newest = newest.select("id", "_d.*").select(*columns)
+        # Only the chosen columns are shuffled; ``seq`` keeps the struct from being empty.
+        chosen = F.struct("seq", *[c for c in columns if c != "id"])
+        newest = updates.groupBy("id").agg(F.max_by(chosen, F.col("seq")).alias("_d")).select("id", "_d.*").select(*columns)
         # The updated ids are counted first: when few, they are broadcast and
         # the base version is filtered in place instead of being shuffled.
         ids = newest.select("id")
