@@ -25,13 +25,18 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _bare(line: Column) -> Column:
+    """The line without the white space around it (blank, tab, vertical tab, form feed, carriage return)."""
+    return F.trim(line, F.lit(" \t\x0B\x0C\r"))
+
+
 def _windows(text: Column, size: int) -> Column:
     """Start and 128-bit digest of each window of ``size`` lines; white space around lines doesn't count."""
     def of(lines: Column) -> Column:
         starts = F.when(F.size(lines) >= size, F.sequence(F.lit(0), F.size(lines) - size)).otherwise(F.array())
         return F.transform(starts, lambda i: F.struct(
             i.alias("start"), F.unhex(F.md5(F.array_join(F.slice(lines, i + 1, size), "\n"))).alias("digest")))
-    return let(F.transform(_lines(text), lambda line: F.trim(line)), of)
+    return let(F.transform(_lines(text), _bare), of)
 
 
 def copied_windows(docs: DataFrame, size: int = LINES) -> DataFrame:
@@ -69,7 +74,7 @@ def drop_copied_lines(docs: DataFrame, size: int = LINES, least_chars: int = LEA
     def passages(lines: Column) -> Column:
         def chars(run: Column) -> Column:
             return F.length(F.array_join(F.transform(
-                F.slice(lines, run["first_line"] + 1, run["end_line"] - run["first_line"]), lambda line: F.trim(line)), ""))
+                F.slice(lines, run["first_line"] + 1, run["end_line"] - run["first_line"]), _bare), ""))
         return F.filter(_runs(copies[starts], size), lambda run: chars(run) >= least_chars)
 
     def kept(lines: Column, runs: Column) -> Column:
