@@ -252,19 +252,48 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int
     null id is ignored when the smallest is taken.
     """
     prints = materialize(fingerprints(docs.select("doc_id", "text"), shingle, keep=["doc_id"]), "fingerprints")
+    named = _groups(prints, distance)
+    return prints.join(named, prints["fingerprint"] == named["fp"]).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _groups(prints: DataFrame, distance: int) -> DataFrame:
+    """``fp``, its ``component`` and ``component_id``, the smallest ``doc_id`` in it, for every different fingerprint."""
     distinct = materialize(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("least_id")), "fingerprints")
     groups = connected_components(links(distinct, distance))
     members = distinct.join(groups, distinct["fp"] == groups["node"], "left").select(
         "fp", "least_id", F.coalesce("component", "fp").alias("component"))
     ids = members.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = materialize(members.join(ids, "component").select("fp", "component_id"), "fingerprint-groups")
-    return prints.join(named, prints["fingerprint"] == named["fp"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return materialize(members.join(ids, "component").select("fp", "component", "component_id"), "fingerprint-groups")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest id, columns unchanged."""
-    doomed = (near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id").distinct())
-    name = free_name(docs, "duplicate_id")
-    doomed = materialize(doomed, "duplicate-ids").toDF(name)
-    return docs.join(hashed(doomed), docs["doc_id"] == doomed[name], "left_anti")
+    """``docs`` with one document of each group of near-duplicates, columns unchanged.
+
+    It is the one with the smallest id (a null id only if there is no other), then the lowest digest of the text.
+    Rows are told apart by id and text: of rows that repeat an id only those whose text has a near-duplicate
+    go, and of rows equal in both one stays.  Null, empty and blank texts are near-duplicates of each other.
+    """
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    prints = materialize(fingerprints(keyed, shingle, keep=["doc_id", "text_key"]), "fingerprints")
+    named = _groups(prints, distance)
+    rows = prints.join(named, prints["fingerprint"] == named["fp"]).groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    rows = materialize(rows, "near-duplicate-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    # Only groups of several rows are looked at again.
+    groups = rows.groupBy("component").agg(F.min(order).alias("kept"), F.sum("n").alias("n_rows")).where("n_rows > 1").drop("n_rows")
+    several = materialize(rows.join(groups, "component").select("doc_id", "text_key", "n", order.eqNullSafe(F.col("kept")).alias("stays")), "near-duplicate-rows")
+    doc_id, key = free_name(docs, "duplicate_id"), free_name(docs, "text_key")
+
+    def listed(which: DataFrame, how: str) -> DataFrame:
+        """``left`` joined with rows of that id and text."""
+        which = hashed(which.select("doc_id", "text_key").toDF(doc_id, key))
+        return left.join(which, left["doc_id"].eqNullSafe(which[doc_id]) & (F.xxhash64(left["text"]) == which[key]), how)
+
+    left = docs
+    left = listed(several.where("not stays"), "left_anti")
+    repeated = several.where("stays and n > 1")
+    if repeated.isEmpty():
+        return left
+    one = listed(repeated, "left_semi").groupBy("doc_id", "text").agg(F.first(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return listed(repeated, "left_anti").unionByName(one)
