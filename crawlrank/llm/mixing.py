@@ -122,36 +122,55 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     """How much of each document the mix takes: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, in words.
 
     Null sources form a source of their own, last in order.  Null and empty
-    texts have size 0 and are taken 0 times.  Rows that repeat id and source
-    count as one document of their joint size.  An empty table gives an
-    empty result.
+    texts have size 0 and are taken 0 times.  Rows that repeat an id, or are equal in all,
+    are documents of their own.  An empty table gives an empty result.
     """
-    sizes = materialize(docs.select("doc_id", F.col("source").cast("string"), F.size(words(F.col("text"))).cast("long").alias("size"))
-                        .groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "mix-sizes")
+    return _taken(docs, weights, share, most_epochs, block_words).select("doc_id", "size", "source_size", "target", "taken")
+
+
+#: What tells documents apart: id, digest of the text, and a number for equal rows of one source.
+_ROW = ["doc_id", "text_key", "copy"]
+
+
+def _taken(docs: DataFrame, weights: Sequence[float], share: float, most_epochs: float, block_words: int) -> DataFrame:
+    """The result of ``mix`` with ``source`` and the columns that tell equal ids apart."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("source").cast("string"),
+                       F.size(words(F.col("text"))).cast("long").alias("size"))
+    sizes = materialize(rows.groupBy("doc_id", "text_key", "source", "size").agg(F.count("*").alias("copies"))
+                        .select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copies"), "mix-sizes")
     numbered = Window.orderBy(F.col("source").asc_nulls_last())
     targets = materialize(source_targets(sizes, weights, share, most_epochs)
                           .withColumn("source_no", F.row_number().over(numbered)), "mix-targets")
     named = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     named = named.withColumn("order", F.xxhash64("doc_id"))
-    laid = _running(named.select("doc_id", "source_no", "size", "order"), "source_no",
-                    F.shiftrightunsigned(F.col("order").bitwiseXOR(F.lit(-1 << 63)), 64 - BUCKET_BITS), [F.col("order"), "doc_id"], F.col("size"), "start")
+    laid = _running(named.select(*_ROW, "source_no", "size", "order"), "source_no",
+                    F.shiftrightunsigned(F.col("order").bitwiseXOR(F.lit(-1 << 63)), 64 - BUCKET_BITS), [F.col("order"), *_ROW], F.col("size"), "start")
     parts = (laid.where("size > 0")
              .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words),
                                                        F.floor((F.col("start") + F.col("size") - 1) / block_words))))
-             .select("doc_id", "source_no", "block",
+             .select(*_ROW, "source_no", "block",
                      F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0)).alias("first"),
                      F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words)).alias("end")))
     taken = (schedule(targets, block_words).join(parts, ["source_no", "block"])
-             .select("doc_id", "source_no", F.greatest(F.least("end", "block_words") - F.col("first"), F.lit(0)).alias("taken")))
-    rows = named.select("doc_id", "source_no", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
-    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("size", "long"), ("source_size", "long"), ("target", "double"))]
-    return (rows.unionByName(taken.select("doc_id", "source_no", *nothing, "taken")).groupBy("doc_id", "source_no")
-            .agg(*[F.max(c).alias(c) for c in ("size", "source_size", "target")], F.sum("taken").alias("taken"))
-            .drop("source_no"))
-
-
-def take_mix(docs: DataFrame, **settings) -> DataFrame:
-    """The documents that the mix takes, with ``taken``: how many of their words, repeats counted."""
-    doc_id, taken = free_name(docs, "mixed_id"), free_name(docs, "taken")
-    chosen = materialize(mix(docs, **settings).where("taken > 0").groupBy("doc_id").agg(F.sum("taken").alias("taken")), "mix").toDF(doc_id, taken)
-    return docs.join(hashed(chosen), docs["doc_id"].eqNullSafe(chosen[doc_id])).drop(doc_id)
+             .select(*_ROW, "source_no", F.greatest(F.least("end", "block_words") - F.col("first"), F.lit(0)).alias("taken")))
+    rows = named.select(*_ROW, "source_no", "source", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("source", "string"), ("size", "long"), ("source_size", "long"), ("target", "double"))]
+    return (rows.unionByName(taken.select(*_ROW, "source_no", *nothing, "taken")).groupBy(*_ROW, "source_no")
+            .agg(*[F.max(c).alias(c) for c in ("source", "size", "source_size", "target")], F.sum("taken").alias("taken")))
+
+
+def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most_epochs: float = MOST_EPOCHS,
+             block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents that the mix takes, with ``taken``: how many of their words, repeats counted.
+
+    Rows are told apart by id, source and text.  Rows equal in all three can't be, so each
+    gets an equal part of what is taken of them, rounded up.  Null, empty and blank texts are never taken.
+    """
+    names = [free_name(docs, n) for n in ("mixed_id", "text_key", "mixed_source", "taken")]
+    parts = _taken(docs, weights, share, most_epochs, block_words).groupBy("doc_id", "text_key", "source").agg(
+        F.ceil(F.sum("taken") / F.count("*")).alias("taken")).where("taken > 0")
+    chosen = materialize(parts, "mix").toDF(*names)
+    doc_id, key, source, _ = names
+    same = (docs["doc_id"].eqNullSafe(chosen[doc_id]) & (F.xxhash64(docs["text"]) == chosen[key])
+            & docs["source"].cast("string").eqNullSafe(chosen[source]))
+    return docs.join(hashed(chosen), same).drop(doc_id, key, source)
