@@ -33,6 +33,12 @@ PARAGRAPHS = r"[^\n]+(?:\n[^\n]+)*"
 #: Shorter units are repeated by chance: they count with as many neighbours as it takes to have this many words.
 LEAST_WORDS = 6
 
+#: Units that stand this often, and more often than a millionth of all, are looked up where they are instead of being shuffled.
+COMMON = 10_000
+
+#: Bytes of a unit's digest: too many for two units of even the largest corpus to share one by chance.
+DIGEST_BYTES = 12
+
 UNITS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType()),
                               StructField("n_words", IntegerType()), StructField("digest", BinaryType())]))
 
@@ -50,7 +56,7 @@ def _with_neighbours(sizes: list[int], digests: list[bytes], i: int, step: int,
 
 
 def units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key`` and each unit's span of characters, number of words and 128-bit digest.
+    """``doc_id``, ``text_key`` and each unit's span of characters, number of words and digest.
 
     A unit of fewer than ``least_words`` words has up to two rows: a digest with what follows, and one with what precedes.
     """
@@ -72,6 +78,7 @@ def units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAST_WORDS
                     _with_neighbours(sizes, digests, i, step, least_words) for step in (1, -1)]
                 for key in keys:
                     if key is not None:
+                        key = key[:DIGEST_BYTES]
                         start.append(spans[i][0])
                         end.append(spans[i][1])
                         n_words.append(size)
@@ -81,7 +88,7 @@ def units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAST_WORDS
                                              pa.array(digest, pa.binary())], fields=list(kind.value_type))
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, type=kind)]
 
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    keyed = docs.select("doc_id", F.hash("text").alias("text_key"), "text")
     found = with_text_columns(keyed, make, [StructField("units", UNITS)], keep=["doc_id", "text_key"])
     return found.select("doc_id", "text_key", F.inline("units"))
 
@@ -98,9 +105,12 @@ def copied_units(docs: DataFrame, unit: str = SENTENCES, least_words: int = LEAS
     """
     found = materialize(units(docs, unit, least_words), "text-units")
     place = F.struct("doc_id", "text_key", "start")
-    repeated = (found.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-                .where("n > 1").select("digest", "first"))
-    return (found.join(repeated, "digest").where(~place.eqNullSafe(F.col("first")))
+    repeated = materialize(found.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"), "repeated-units")
+    # No more than a million units can be common, so they fit in every task.  Their copies, maybe a third of all rows, needn't meet in one.
+    often = max(COMMON, (repeated.agg(F.sum("n")).first()[0] or 0) // 1_000_000)
+    common = F.broadcast(repeated.where(F.col("n") >= often).select("digest", "first"))
+    rest = found.join(common, "digest", "left_anti").join(repeated.where(F.col("n") < often).select("digest", "first"), "digest")
+    return (found.join(common, "digest").unionByName(rest).where(~place.eqNullSafe(F.col("first")))
             .groupBy("doc_id", "text_key", "start", "end", "n_words").agg(F.min("first").alias("first"))
             .select("doc_id", "text_key", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.start").alias("first_start")))
@@ -112,7 +122,7 @@ def drop_copied_units(docs: DataFrame, unit: str = SENTENCES, least_words: int =
               .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     doc_id, key, spans, removed = (free_name(docs, x) for x in ("copy_of", "text_key", "spans", "removed"))
     copies = materialize(copies, "copied-units").toDF(doc_id, key, spans)
-    on = docs["doc_id"].eqNullSafe(copies[doc_id]) & (F.xxhash64(docs["text"]) == copies[key])
+    on = docs["doc_id"].eqNullSafe(copies[doc_id]) & (F.hash(docs["text"]) == copies[key])
     begins = F.concat(F.array(F.lit(0)), copies[spans]["end"])
     ends = F.concat(copies[spans]["start"], F.array(F.length(docs["text"])))
     kept = F.array_join(F.zip_with(begins, ends, lambda b, e: F.substring(docs["text"], b + 1, e - b)), "")
