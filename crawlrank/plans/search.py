@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.operators import search
+from crawlrank.operators import related, search
 from crawlrank.sources import storage
 from crawlrank.sources import tables as T
 
@@ -43,3 +43,11 @@ def search_pages(spark: SparkSession, catalog: str, queries: list[str] | None =
     matches = storage.materialize(search.matching_pages(words, asked.select("query", "words").distinct()), "search-matches")
     return search.best_pages(matches, pages).join(F.broadcast(asked.select("query", "text")), "query").select(
         F.col("text").alias("query"), "position", "id", "url", "title", "summary", "pagerank", "matches")
+
+
+def related_pages(spark: SparkSession, catalog: str) -> DataFrame:
+    """The ten pages most often linked together with each crawled page, to show beside a search result."""
+    pages = T.document_store(spark, catalog, ["id", "url", "title", "children"]).where(F.col("url").isNotNull())
+    shown = pages.select(F.col("id").alias("related_id"), "url", "title")
+    return related.related_pages(pages.select("id", "children")).join(shown, "related_id").select(
+        "id", "position", "related_id", "url", "title", "shared", "similarity")
