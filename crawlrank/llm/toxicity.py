@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.window import Window
 
 from crawlrank.llm.text import with_text_columns
 from crawlrank.sources.storage import materialize
 
-#: Labelled documents of each class to learn from, at most, and the longest one used for it, in bytes.
-TRAINING_DOCUMENTS, TRAINING_BYTES = 6000, 50_000
+#: Labelled documents of each class to learn from, at most, and the bytes of text they may have together (one document always counts).
+TRAINING_DOCUMENTS, TRAINING_BYTES = 6000, 64 << 20
 
 #: Word features are hashed to this many numbers; the ones that tell most are weighed.
 HASHES, WEIGHED = 1 << 20, 20_000
@@ -97,14 +98,17 @@ def fit(texts: list[bytes], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def train(labelled: DataFrame) -> dict[str, np.ndarray | float]:
     """A model from ``text`` and ``toxic`` (0 or 1).
 
-    It learns from up to ``TRAINING_DOCUMENTS`` documents of each class, chosen
-    by a hash of their text, in one task.  Rows without a label are ignored.
+    It learns from up to ``TRAINING_DOCUMENTS`` documents of each class and ``TRAINING_BYTES`` of
+    their whole texts, long or short, chosen by a hash of the text, in one task.  Rows without a label or text are ignored.
     """
-    usable = labelled.where("toxic is not null and octet_length(text) <= %d" % TRAINING_BYTES).select(
+    usable = labelled.where("toxic is not null and text is not null").select(
         "text", (F.col("toxic") > 0).cast("int").alias("toxic"), F.xxhash64("text").alias("order"))
     sample = None
     for label in (0, 1):
         some = usable.where(F.col("toxic") == label).orderBy("order").limit(TRAINING_DOCUMENTS)
+        # At most ``TRAINING_DOCUMENTS`` rows reach this window.
+        before = F.sum(F.octet_length("text")).over(Window.orderBy("order").rowsBetween(Window.unboundedPreceding, -1))
+        some = some.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < TRAINING_BYTES).drop("before")
         sample = some if sample is None else sample.unionByName(some)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,20 +127,25 @@ def train(labelled: DataFrame) -> dict[str, np.ndarray | float]:
     return {"feature": np.array(list(table), dtype=np.int64), "weight": np.array(list(table.values())), "bias": bias}
 
 
-class WordWeights(dict):
-    """Weight of each word, worked out when first met; the memory it takes is bounded."""
+class SentenceWeights(dict):
+    """Weighted features of each word, worked out when first met; the memory it takes is bounded."""
 
     def __init__(self, model: dict):
         super().__init__()
-        self.weight = np.zeros(HASHES)
-        self.weight[model["feature"]] = model["weight"]
+        self.weight = dict(zip(model["feature"].tolist(), model["weight"].tolist()))
+        self.bias = model["bias"]
 
-    def __missing__(self, word: bytes) -> float:
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) > 500_000:
             self.clear()
-        value = self[word] = float(self.weight[features(word)].sum())
+        value = self[word] = tuple(f for f in features(word) if f in self.weight)
         return value
 
+    def score(self, sentence: bytes) -> float:
+        """Bias and weights of a sentence; as in training, a feature counts once however many words have it."""
+        found = set().union(*map(self.__getitem__, sentence.split()))
+        return self.bias + sum(map(self.weight.__getitem__, sorted(found)))
+
 
 SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType()),
                               StructField("score", DoubleType())]))
@@ -149,16 +158,16 @@ def score(docs: DataFrame, model: dict, keep: list[str] | None = None) -> DataFr
     sentence's score, the lowest there is for clean text.  Repeated rows get equal scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    words: list[WordWeights] = []
+    words: list[SentenceWeights] = []
 
     def make(texts: list[bytes]) -> list[pa.Array]:
         if not words:
-            words.append(WordWeights(shared.value))
-        of, bias = words[0].__getitem__, shared.value["bias"]
+            words.append(SentenceWeights(shared.value))
+        of = words[0].score
         scores, spans = [], []
         for text in texts:
             found = sentences(text)
-            z = np.array([bias + sum(map(of, set(s.split()))) for s in found if s and not s.isspace()] or [bias])
+            z = np.array([of(s) for s in found if s and not s.isspace()] or [of(b"")])
             p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
             scores.append(float(-np.expm1(np.log1p(-np.minimum(p, 1 - 1e-12)).sum())))
             blamed = []
