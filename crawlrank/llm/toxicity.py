@@ -23,7 +23,7 @@ from crawlrank.llm.text import with_text_columns
 from crawlrank.sources.storage import materialize
 
 #: Labelled documents of each class to learn from, at most, and the bytes of text they may have together (one document always counts).
-TRAINING_DOCUMENTS, TRAINING_BYTES = 6000, 64 << 20
+TRAINING_DOCUMENTS, TRAINING_BYTES = 6000, 12 << 20
 
 #: Word features are hashed to this many numbers; the ones that tell most are weighed.
 HASHES, WEIGHED = 1 << 20, 20_000
