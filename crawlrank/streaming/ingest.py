@@ -30,7 +30,7 @@ from crawlrank.operators.messages import MESSAGE_COLUMNS, classify_records, late
 from crawlrank.sources import storage
 from crawlrank.sources.store import DocumentStore, LinkTable
 
-# The reference trigger interval of the crawl consumer.
+# How often a micro-batch starts.
 BATCH_INTERVAL = "2 seconds"
 
 
