@@ -43,6 +43,19 @@ def search_index(pages: DataFrame) -> DataFrame:
         F.count_if(in_title).alias("title_hits"), F.count_if(~in_title).alias("document_hits"))
 
 
+def index_changes(index: DataFrame, pages: DataFrame) -> DataFrame:
+    """``word, id, change, title_hits, document_hits``: what differs in ``index`` once ``pages`` are as given.
+
+    ``pages`` has ``id`` (unique), ``title`` and ``document`` and is read twice.  Only their own
+    entries are compared.  ``change`` is added, removed (with no hits) or changed.
+    """
+    old = index.join(pages.select("id"), "id", "left_semi").select("word", "id", F.struct("title_hits", "document_hits").alias("old"))
+    new = search_index(pages).select("word", "id", F.struct("title_hits", "document_hits").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return old.join(new, ["word", "id"], "full_outer").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "word", "id", change.alias("change"), *[F.coalesce(f"new.{c}", F.lit(0)).alias(c) for c in ("title_hits", "document_hits")])
+
+
 def matching_pages(index: DataFrame, queries: DataFrame) -> DataFrame:
     """``query, id`` for every page that holds all words of a query.
 
@@ -76,5 +89,3 @@ def best_pages(matches: DataFrame, pages: DataFrame, limit: int = 10) -> DataFra
     counts = matches.groupBy("query").agg(F.count(F.lit(1)).alias("matches"))
     return first.join(counts, "query").join(pages.select("id", "url", "title", "summary", "pagerank"), "id").select(
         "query", F.col("position").cast("int").alias("position"), "id", "url", "title", "summary", "pagerank", "matches")
-
-

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlrank.functions.ids import page_id
 from crawlrank.operators import crawl as crawl_ops
+from crawlrank.operators import history
 from crawlrank.operators import messages as msg_ops
 from crawlrank.sources import storage
 from crawlrank.sources import tables as T
@@ -113,6 +114,11 @@ def link_churn(spark: SparkSession, catalog: str) -> DataFrame:
     return crawl_ops.link_churn(_messages(spark, catalog))
 
 
+def page_history(spark: SparkSession, catalog: str) -> DataFrame:
+    """Every version of every page with the stretch of the crawl it was current in, written as an archive."""
+    return storage.materialize(history.page_history(_messages(spark, catalog)), "page-history")
+
+
 def crawl_lag_by_shard(spark: SparkSession, catalog: str) -> DataFrame:
     """Per shard and hour: records, records that arrived late in seq order, and the largest lag."""
     return crawl_ops.crawl_lag_by_shard(_records(spark, catalog, ["shard", "seq", "crawl_ts"]))

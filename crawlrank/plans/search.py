@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.operators import related, search
+from crawlrank.functions.ids import page_id
+from crawlrank.operators import messages as msg_ops
+from crawlrank.operators import related, search, spelling
 from crawlrank.sources import storage
 from crawlrank.sources import tables as T
+from crawlrank.sources.index import SearchIndex
 
 
 def write_index(index: DataFrame, location: str) -> DataFrame:
@@ -26,6 +29,38 @@ def search_index(spark: SparkSession, catalog: str) -> DataFrame:
     return write_index(search.search_index(pages), storage.new_location(spark, "search-index"))
 
 
+def update_index(spark: SparkSession, catalog: str, index: SearchIndex, batch: int) -> DataFrame:
+    """Bring an index up to date with the crawl records; returns the entries that changed.
+
+    A repeated run of the same ``batch`` changes nothing and returns the same rows.
+    """
+    done = index.applied(spark, batch)
+    if done is not None:
+        return done
+    messages = msg_ops.decode_messages(T.crawl_records(spark, catalog, ["seq", "value"]), fields=["url", "title", "document"])
+    pages = storage.materialize(msg_ops.latest_messages(messages).select(page_id("url").alias("id"), "title", "document"), "crawled-pages")
+    return index.apply(spark, search.index_changes(index.read(spark), pages), batch)
+
+
+def search_index_update(spark: SparkSession, catalog: str) -> DataFrame:
+    """Which entries of the store's full-text index does the crawl change?  Applied to the index, which isn't built anew."""
+    base = storage.new_location(spark, "search-index")
+    pages = T.document_store(spark, catalog, ["id", "url", "title", "document"]).where(F.col("url").isNotNull())
+    write_index(search.search_index(pages), base)
+    return update_index(spark, catalog, SearchIndex(base=base, updates=f"{base}-updates"), 1)
+
+
+def spelling_suggestions(spark: SparkSession, catalog: str, words: list[str] | None = None) -> DataFrame:
+    """What may a searcher have meant?  For each word of the texts (default: of the store), a more common word one slip away."""
+    known = storage.materialize(search_index(spark, catalog).groupBy("word").agg(F.count(F.lit(1)).alias("pages")), "word-pages")
+    checked = known
+    if words is not None:
+        texts = spark.createDataFrame([(w,) for w in words], "text string")
+        asked = texts.select(F.explode(search.text_words("text")).alias("word")).select(F.lower("word").alias("word")).distinct()
+        checked = asked.join(known, "word", "left").select("word", F.coalesce("pages", F.lit(0)).alias("pages"))
+    return spelling.suggestions(checked, known)
+
+
 def search_pages(spark: SparkSession, catalog: str, queries: list[str] | None = None, index: str | None = None) -> DataFrame:
     """The ten best-ranked pages that hold all words of each query; by default every word of the index is a query.
 

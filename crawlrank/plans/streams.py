@@ -17,7 +17,7 @@ from crawlrank.schemas import RAW_RECORD
 from crawlrank.sources import storage
 from crawlrank.sources import tables as T
 from crawlrank.sources.store import DocumentStore, LinkTable
-from crawlrank.streaming import ingest, monitors
+from crawlrank.streaming import backlog, ingest, monitors
 from crawlrank.streaming.source import crawl_stream
 from crawlrank.streaming.source import read_crawl_streams as union_streams
 
@@ -61,6 +61,13 @@ def store_compaction(spark: SparkSession, catalog: str) -> DataFrame:
     return targets.store.compact(spark, f"{work}/document-store").read(spark)
 
 
+def ingest_backlog(spark: SparkSession, catalog: str, max_records: int | None = None, work: str | None = None) -> DataFrame:
+    """Work off the crawl in batches of at most ``max_records`` records, folding the store meanwhile; returns one row per batch."""
+    work = work or storage.new_location(spark, "ingest_backlog")
+    store = DocumentStore(base=T.table_path(catalog, T.DOCUMENT_STORE))
+    return backlog.work_off(T.crawl_records(spark, catalog), store, work, max_records=max_records)
+
+
 def ingest_restart_check(spark: SparkSession, catalog: str) -> DataFrame:
     """Does ingest survive a stop?  Per id, the store of a stopped and resumed run against that of an unbroken run."""
     work = storage.new_location(spark, "ingest_restart_check")
@@ -103,13 +110,8 @@ def stream_batches(spark: SparkSession, catalog: str, interval: str = ingest.BAT
 
 def read_crawl_streams(spark: SparkSession, catalog: str, start_seq: int | None = None) -> DataFrame:
     """The union of every crawl stream from a start position, drained to a table and read back."""
-    # The names of the source streams: one row per stream, a handful at most.
-    names = [r["stream_name"] for r in
-             T.crawl_records(spark, catalog, ["stream_name"]).distinct().collect()]
     work = storage.new_location(spark, "crawl_streams")
-    if not names:
-        return T.crawl_records(spark, catalog)
-    stream = union_streams(spark, _source(catalog), sorted(names), start_seq)
+    stream = union_streams(spark, _source(catalog), start_seq=start_seq)
     query = stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint") \
         .trigger(availableNow=True).start(f"{work}/records")
     query.awaitTermination()

@@ -8,8 +8,10 @@ its row from the latest batch, and the hourly report rolls those up.  The
 state, the emitted batches and the source offsets all live under the
 checkpoint, so a restart neither loses nor double counts a record.
 
-New pages are found by comparing each batch with the urls that earlier batches
-have written, so each url is emitted once across restarts.
+New pages come from a streaming aggregate per url as well, which remembers the
+batch that first held the url, so each url is emitted once across restarts and
+no batch reads what earlier ones wrote.  For a crawl of very many urls, keep the state on disk by setting
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
@@ -110,24 +112,22 @@ def run_monitor(updates: DataFrame, location: str, checkpoint: str, *, available
 NEW_PAGES = "url string, id string, first_seq bigint, first_crawl timestamp_ntz"
 
 
+def new_pages(records: DataFrame) -> DataFrame:
+    """Streaming rows ``url, id, first_seq, first_crawl``: the first valid crawl of each url, in the batch that first holds it.
+
+    Of the crawls in that batch the one with the lowest ``seq`` counts.  All rows of
+    a batch share one ``current_timestamp``, also when it is run again, so a url is new while its first and last are equal.
+    """
+    valid = decode_messages(records, keep=["seq", "crawl_ts"], fields=["url"]).withColumn("batch_time", F.current_timestamp())
+    seen = valid.groupBy("url").agg(
+        F.min("seq").alias("first_seq"), F.min_by("crawl_ts", "seq").alias("first_crawl"),
+        F.min("batch_time").alias("first_time"), F.max("batch_time").alias("last_time"))
+    return seen.where("first_time = last_time").select("url", page_id("url").alias("id"), "first_seq", "first_crawl")
+
+
 def run_new_pages(records: DataFrame, location: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Write the first valid crawl of each url to ``location/batch=N``, each url once.
 
-    A batch keeps the lowest ``seq`` per url, combined within tasks first, and
-    drops urls that an earlier batch has written.  A batch that is run again
-    after a stop replaces its own folder.
+    A batch that is run again after a stop replaces its own folder.
     """
-    spark = records.sparkSession
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        firsts = (df.groupBy("url").agg(F.min_by("crawl_ts", "seq").alias("first_crawl"), F.min("seq").alias("first_seq"))
-                  .select("url", page_id("url").alias("id"), "first_seq", "first_crawl"))
-        if storage.has_data(spark, location):
-            known = spark.read.schema(f"{NEW_PAGES}, batch bigint").parquet(location).where(F.col("batch") < batch_id)
-            firsts = firsts.join(known.select("url"), "url", "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{location}/batch={batch_id}")
-
-    valid = decode_messages(records, keep=["seq", "crawl_ts"], fields=["url"])
-    writer = valid.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _versioned_sink(new_pages(records), location, checkpoint, available_now)
