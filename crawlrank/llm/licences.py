@@ -17,25 +17,68 @@ from pyspark.sql import functions as F
 from crawlrank.llm.text import let
 from crawlrank.sources.storage import materialize
 
-#: Label, wording and mandatory key phrase of each notice, as words in lower case.
-NOTICES = [
+#: Label, wording and mandatory key phrase of notices and standard headers, as words in lower case.
+TEXTS = [
     ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted free of charge"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "person obtaining a copy"),
     ("apache", "licensed under the apache license version 2 0", "apache license"),
+    ("apache", "you may not use this file except in compliance with the license", "except in compliance with the license"),
     ("gpl", "licensed under the gnu general public license version 3", "general public license"),
+    ("gpl", "redistribute it and or modify it under the terms of the gnu general public license as published", "gnu general public license"),
     ("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
+    ("lgpl", "redistribute it and or modify it under the terms of the gnu lesser general public license as published", "gnu lesser general public license"),
     ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    ("bsd", "may be used to endorse or promote products derived from this software without specific prior written permission", "endorse or promote products"),
+    ("isc", "purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+     "fee is hereby granted provided that the above copyright notice"),
+    ("0bsd", "purpose with or without fee is hereby granted the software is provided as is", "fee is hereby granted the software is provided"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software released"),
+    ("cc0", "waived all copyright and related or neighboring rights", "related or neighboring rights"),
+    ("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy", "person or organization obtaining a copy"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "authors be held liable for any damages arising"),
     ("all-rights-reserved", "all rights reserved", "rights reserved"),
 ]
 
+#: Licences whose full name is notice enough.
+NAMES = {
+    "agpl": "gnu affero general public license", "artistic": "artistic license 2 0", "bsl": "boost software license",
+    "cc0": "cc0 1 0 universal", "cddl": "common development and distribution license", "epl": "eclipse public license",
+    "eupl": "european union public licence", "ms-pl": "microsoft public license", "odbl": "open database license",
+    "ofl": "sil open font license",
+}
+
+#: Identifiers in "SPDX-License-Identifier" lines, without their versions.
+IDENTIFIERS = {
+    "0bsd": "0bsd", "agpl": "agpl", "apache": "apache", "artistic": "artistic", "bsd": "bsd", "bsl": "bsl", "cc0": "cc0", "cddl": "cddl",
+    "epl": "epl", "eupl": "eupl", "gpl": "gpl", "isc": "isc", "lgpl": "lgpl", "mit": "mit", "mpl": "mpl", "ms-pl": "ms pl",
+    "odbl": "odbl", "ofl": "ofl", "unlicense": "unlicense", "zlib": "zlib",
+}
+
+#: Conditions of the Creative Commons licences, short and in full.
+CONDITIONS = {"": "", "-nc": "noncommercial", "-sa": "sharealike", "-nd": "noderivatives",
+              "-nc-sa": "noncommercial sharealike", "-nc-nd": "noncommercial noderivatives"}
+
+
+def _notices() -> list[tuple[str, str, str]]:
+    """Every notice in the index: the texts, names, identifier lines, and Creative Commons licences by version."""
+    notices = TEXTS + [(label, name, name) for label, name in NAMES.items()]
+    notices += [(label, f"spdx license identifier {name}", f"license identifier {name}") for label, name in IDENTIFIERS.items()]
+    for short, full in CONDITIONS.items():
+        for version in (2, 3, 4):
+            for name in (f"cc by{short} {version}", f"creative commons attribution {full} {version}"):
+                words = " ".join(name.replace("-", " ").split())
+                notices.append((f"cc-by{short}", words, words))
+    return notices
+
+
 #: Phrases that name a licence by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 #: Words too common in any text to be indexed.
-COMMON = {"the", "of", "to", "is", "a", "any", "and", "in", "use", "with", "or", "are", "by", "all", "for", "free", "under"}
+COMMON = {"the", "of", "to", "is", "a", "any", "and", "in", "use", "with", "or", "are", "by", "all", "for", "free", "under",
+          "this", "that", "it", "as", "not", "no", "you", "may", "be", "will", "from", "into", "used", "without", "event"}
 
 #: Share of a notice's words, weighed by IDF, that must be in place.
 LEAST_SHARE = 0.6
@@ -46,7 +89,7 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def _postings() -> list[tuple[int, str, str, int, bool]]:
     """Notice number, label, word, place, and whether the word belongs to the key phrase."""
     out = []
-    for n, (label, wording, key) in enumerate(NOTICES):
+    for n, (label, wording, key) in enumerate(_notices()):
         found, keys = wording.split(), key.split()
         at = next(i for i in range(len(found)) if found[i:i + len(keys)] == keys)
         out += [(n, label, w, i, at <= i < at + len(keys)) for i, w in enumerate(found) if w not in COMMON]
@@ -62,10 +105,10 @@ def _licence_words(docs: DataFrame) -> DataFrame:
     """Number of words of each document, and its licence words with their places."""
     wanted = sorted({p[2] for p in _postings()} | {w for phrase in PHRASES for w in phrase.split()})
     found = F.array_remove(F.split(_lowered(F.coalesce(F.col("text"), F.lit(""))), _SEPARATORS), "")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), let(found, lambda w: F.struct(
+    return docs.select("doc_id", F.struct("doc_id", F.xxhash64("text")).alias("doc"), let(found, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.filter(F.transform(w, lambda x, i: F.struct(i.cast("long").alias("at"), x.alias("word"))),
-                 lambda x: x["word"].isin(wanted)).alias("hits"))).alias("found")).select("doc_id", "text_key", "found.*")
+                 lambda x: x["word"].isin(wanted)).alias("hits"))).alias("found")).select("doc_id", "doc", "found.*")
 
 
 def _phrase_places(hits: Column) -> Column:
@@ -90,30 +133,36 @@ def scan(docs: DataFrame) -> DataFrame:
     bare phrases; ``labels`` adds the notices that the index finds, and ``score``
     is the share of the best of them that is in place (0 without any).  Null,
     empty and wordless texts have no words and no labels.  Rows that repeat id
-    and text get the same result each.
+    and text get the same result each.  A document that only names a licence by a phrase scores one half.
     """
     spark = docs.sparkSession
     found = materialize(_licence_words(docs), "licence-words")
     total = found.count()
     seen = dict(found.select(F.explode(F.array_distinct("hits.word"))).groupBy("col").count().collect())  # one row per indexed word
-    idf = {w: log((total + 1) / (seen.get(w, 0) + 1)) + 0.1 for w in {p[2] for p in _postings()}}
-    postings = spark.createDataFrame([(n, label, w, i, key, idf[w]) for n, label, w, i, key in _postings()],
-                                     "notice int, label string, word string, place long, key boolean, idf double")
-    notices = {n: [(w, key) for m, _, w, _, key in _postings() if m == n] for n in range(len(NOTICES))}
-    whole = spark.createDataFrame([(n, sum(idf[w] for w, _ in ws), max(idf[w] for w, _ in ws), sum(k for _, k in ws)) for n, ws in notices.items()],
-                                  "notice int, whole double, rarest double, keys long")
-    labelled = (found.where(F.size("hits") > 0).select("doc_id", "text_key", F.inline("hits")).distinct()
-                .join(F.broadcast(postings), "word")
-                .groupBy("doc_id", "text_key", "notice", "label", (F.col("at") - F.col("place")).alias("shift"))
-                .agg(F.sum("idf").alias("idf"), F.max("idf").alias("top"), F.count_if("key").alias("in_key"))
+    rows = _postings()
+    idf = {w: log((total + 1) / (seen.get(w, 0) + 1)) + 0.1 for _, _, w, _, _ in rows}
+    notices: dict[int, list[tuple[str, bool]]] = {}
+    for n, _, w, _, key in rows:
+        notices.setdefault(n, []).append((w, key))
+    postings = spark.createDataFrame([(n, label, w, i, key, idf[w], idf[w] == max(idf[v] for v, _ in notices[n])) for n, label, w, i, key in rows],
+                                     "notice int, label string, word string, place long, key boolean, idf double, rarest boolean")
+    whole = spark.createDataFrame([(n, sum(idf[w] for w, _ in ws), sum(k for _, k in ws)) for n, ws in notices.items()],
+                                  "notice int, whole double, keys long")
+    hits = found.where(F.size("hits") > 0).select("doc", F.inline("hits")).distinct()
+    # Only the rarest word of a notice is looked up; where it stands, the others are expected around it.
+    starts = (hits.join(F.broadcast(postings.where("rarest").select("notice", "word", "place")), "word")
+              .select("doc", "notice", (F.col("at") - F.col("place")).alias("start")).distinct())
+    expected = starts.join(F.broadcast(postings), "notice").withColumn("at", F.col("start") + F.col("place"))
+    labelled = (expected.join(hits, ["doc", "at", "word"])
+                .groupBy("doc", "notice", "label", "start").agg(F.sum("idf").alias("idf"), F.count_if("key").alias("in_key"))
                 .join(F.broadcast(whole), "notice")
-                .where((F.col("in_key") == F.col("keys")) & (F.col("top") >= F.col("rarest")) & (F.col("idf") >= LEAST_SHARE * F.col("whole")))
-                .groupBy("doc_id", "text_key").agg(F.collect_set("label").alias("more"), F.max(F.col("idf") / F.col("whole")).alias("score")))
-    more = labelled.toDF("labelled_id", "labelled_key", "more", "score")
-    base = found.select("doc_id", "text_key", "n_words", let(F.col("hits"), _phrase_places).alias("places"))
+                .where((F.col("in_key") == F.col("keys")) & (F.col("idf") >= LEAST_SHARE * F.col("whole")))
+                .groupBy("doc").agg(F.collect_set("label").alias("more"), F.max(F.col("idf") / F.col("whole")).alias("score")))
+    base = found.select("doc_id", "doc", "n_words", let(F.col("hits"), _phrase_places).alias("places"))
     names = F.array_distinct("places.label")
-    return (base.join(more, F.col("doc_id").eqNullSafe(F.col("labelled_id")) & (F.col("text_key") == F.col("labelled_key")), "left")
+    named = F.when(F.size("places") > 0, 0.5).otherwise(0.0)
+    return (base.join(labelled, "doc", "left")
             .select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places.at").alias("first_word"),
                     F.array_max("places.at").alias("last_word"), F.array_join(F.sort_array(names), ",").alias("base_labels"),
                     F.array_join(F.sort_array(F.array_union(names, F.coalesce("more", F.array().cast("array<string>")))), ",").alias("labels"),
-                    F.least(F.coalesce("score", F.lit(0.0)), F.lit(1.0)).alias("score")))
+                    F.least(F.greatest("score", named), F.lit(1.0)).alias("score")))
