@@ -89,15 +89,17 @@ def ingest_restart_check(spark: SparkSession, catalog: str) -> DataFrame:
         "id", F.col("first_md5").alias("resumed_md5"), F.col("second_md5").alias("uninterrupted_md5"), "differs")
 
 
-def stream_batches(spark: SparkSession, catalog: str, interval: str = ingest.BATCH_INTERVAL) -> DataFrame:
+def stream_batches(spark: SparkSession, catalog: str, interval: str = ingest.BATCH_INTERVAL,
+                   batch_bytes: int = ingest.BATCH_BYTES) -> DataFrame:
     """Run ingest as a two-second micro-batch loop until the table is consumed, then stop.
 
+    A micro-batch takes the files that have arrived, up to ``batch_bytes`` of them.
     Returns the batch log: one row per micro-batch with its record, valid,
     quarantined, link and document counts.
     """
     work = storage.new_location(spark, "stream_batches")
     targets = _targets(spark, catalog, work, with_links=True)
-    query = ingest.start_ingest(crawl_stream(spark, _source(catalog), max_files_per_trigger=1), targets,
+    query = ingest.start_ingest(crawl_stream(spark, _source(catalog), max_bytes_per_trigger=batch_bytes), targets,
                                 f"{work}/checkpoint", interval=interval)
     try:
         query.processAllAvailable()

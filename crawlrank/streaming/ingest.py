@@ -33,6 +33,9 @@ from crawlrank.sources.store import DocumentStore, LinkTable
 # How often a micro-batch starts.
 BATCH_INTERVAL = "2 seconds"
 
+# How much of the waiting files a micro-batch takes: enough to occupy every core, as each batch has fixed costs.
+BATCH_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class IngestTargets:

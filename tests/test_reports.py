@@ -30,6 +30,15 @@ def test_stream_batches(spark, sf001):
     assert all(r.links_appended for r in log)
 
 
+def test_a_micro_batch_takes_many_small_files(spark, sf001, scratch):
+    records = T.crawl_records(spark, sf001)
+    records.repartition(6).write.parquet(T.table_path(scratch, T.CRAWL_RECORDS))
+    log = streams.stream_batches(spark, scratch).collect()
+    assert [r.records for r in log] == [records.count()]
+    log = streams.stream_batches(spark, scratch, batch_bytes=1).collect()
+    assert len(log) == 6 and sum(r.records for r in log) == records.count()
+
+
 def test_unfinished_ranks_are_not_returned(spark):
     links = spark.createDataFrame([("a", "b"), ("b", "a")], "father string, child string")
     with pytest.raises(pr.NotConvergedError):
