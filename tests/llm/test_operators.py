@@ -5,6 +5,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,6 +206,29 @@ def test_language_model_beats_word_frequencies_and_sums_to_one(spark, empty):
     assert language_model.scored_documents(empty).count() == 0
 
 
+def test_tokens_are_words_in_lower_case_and_an_end():
+    texts = [None, "", "  ", "\x0b A É\x1c b  c \n", "x\r\n", "\x85 \x00 z"]
+    words, at, lengths = language_model.tokens(pa.array(texts))
+    expected = [(t or "").encode().lower().split() + [language_model.END] for t in texts]
+    assert [words[i].as_py() for i in at.tolist()] == sum(expected, []) and lengths.tolist() == list(map(len, expected))
+
+
+@pytest.mark.parametrize("size", [1, 50])
+def test_class_probabilities_are_a_softmax(size):
+    rng = np.random.default_rng(1)
+    weights = (rng.normal(size=(language_model.FEATURE_ROWS + 1, language_model.CLASSES)) * size).astype(np.float32)
+    rows, classes = rng.integers(0, language_model.FEATURE_ROWS, (40, 4)), rng.integers(0, language_model.CLASSES, 40)
+    z = weights[rows].sum(axis=1, dtype=np.float64) + weights[-1]
+    expected = (z - np.logaddexp.reduce(z, axis=1, keepdims=True))[np.arange(40), classes]
+    assert language_model.ClassScorer(weights).log_shares(rows, classes) == pytest.approx(expected, rel=1e-4, abs=1e-4)
+
+
+def test_texts_are_not_sorted_by_their_rare_words(spark):
+    rows = spark.createDataFrame([(i, f"word{i} and", "en") for i in range(20)], "doc_id long, text string, lang string")
+    plan = language_model.scored_documents(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_the_word_three_back_counts():
     histories = [language_model._features(np.array([first, 5, 6, 7]), np.zeros(4, np.int64))[3] for first in (1, 2)]
     assert (histories[0] != histories[1]).any()
