@@ -57,7 +57,8 @@ def documents_ranking(store: DataFrame, tolerance: float = pr.TOLERANCE) -> Data
 
 def _relationships_run(links: DataFrame, tolerance: float) -> tuple[DataFrame, int]:
     run = pr.pagerank_converged(links, count_copies=False, tolerance=tolerance)
-    return rank_ops.positive(run.ranks().join(run.sources, "id", "left_semi")), run.links
+    ranks = run.ranks().select("id", "pagerank")
+    return rank_ops.positive(ranks.join(run.sources, "id", "left_semi")), run.links
 
 
 def relationships_ranking(links: DataFrame, tolerance: float = pr.TOLERANCE) -> DataFrame:
